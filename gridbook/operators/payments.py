@@ -132,25 +132,29 @@ def allocate_credits(due: DataFrame, credits: DataFrame) -> DataFrame:
     linear in invoices + credits per account and nothing stops at the cap
     except the allocation itself.
     """
-    inv = due.select("account_id", "account_invoice_id", F.col("open_amount").alias("amount"))
-    cr = credits.join(inv.select("account_id").distinct(), "account_id", "left_semi") \
-        .select("account_id", "account_payment_id", F.col("payment_amount").alias("amount"))
-    inv = inv.join(cr.select("account_id").distinct(), "account_id", "left_semi")
-    run = Window.partitionBy("account_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inv_ends = inv.withColumn("_end", F.sum("amount").over(run.orderBy("account_invoice_id")))
-    cr_ends = cr.withColumn("_end", F.sum("amount").over(run.orderBy("amount", "account_payment_id")))
-    totals = (inv.groupBy("account_id").agg(F.sum("amount").alias("_ti"))
-              .join(cr.groupBy("account_id").agg(F.sum("amount").alias("_tc")), "account_id")
+    sides = (due.select("account_id", F.lit(0).alias("side"), F.col("account_invoice_id").alias("id"),
+                        F.lit(0).cast(MONEY).alias("k"), F.col("open_amount").alias("amount"))
+             .unionByName(credits.select("account_id", F.lit(1).alias("side"), F.col("account_payment_id").alias("id"),
+                                         F.col("payment_amount").cast(MONEY).alias("k"),
+                                         F.col("payment_amount").cast(MONEY).alias("amount"))))
+    # Per account: both totals; accounts lacking either side allocate nothing.
+    totals = (sides.groupBy("account_id")
+              .agg(F.sum(F.when(F.col("side") == 0, F.col("amount"))).alias("_ti"),
+                   F.sum(F.when(F.col("side") == 1, F.col("amount"))).alias("_tc"))
+              .where(F.col("_ti").isNotNull() & F.col("_tc").isNotNull())
               .select("account_id", F.least("_ti", "_tc").alias("_cap")))
-    starts = (inv_ends.select("account_id", (F.col("_end") - F.col("amount")).alias("pos"),
-                              F.col("account_invoice_id").alias("inv"), F.lit(None).cast("bigint").alias("cr"))
-              .unionByName(cr_ends.select("account_id", (F.col("_end") - F.col("amount")).alias("pos"),
-                                          F.lit(None).cast("bigint").alias("inv"), F.col("account_payment_id").alias("cr"))))
-    points = starts.groupBy("account_id", "pos").agg(F.max("inv").alias("inv"), F.max("cr").alias("cr"))
+    run = (Window.partitionBy("account_id", "side").orderBy("k", "id")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = (sides.join(totals, "account_id")
+              .withColumn("pos", F.sum("amount").over(run) - F.col("amount"))
+              .where(F.col("pos") < F.col("_cap")))
+    points = starts.groupBy("account_id", "pos").agg(
+        F.max(F.when(F.col("side") == 0, F.col("id"))).alias("inv"),
+        F.max(F.when(F.col("side") == 1, F.col("id"))).alias("cr"),
+        F.first("_cap").alias("_cap"))
     w = Window.partitionBy("account_id").orderBy("pos")
     carry = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = (points.join(totals, "account_id")
-           .withColumn("cur_inv", F.last("inv", ignorenulls=True).over(carry))
+    seg = (points.withColumn("cur_inv", F.last("inv", ignorenulls=True).over(carry))
            .withColumn("cur_cr", F.last("cr", ignorenulls=True).over(carry))
            .withColumn("_next", F.lead("pos").over(w)))
     seg_end = F.least(F.coalesce("_next", "_cap"), F.col("_cap"))

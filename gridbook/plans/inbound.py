@@ -82,3 +82,54 @@ def action_rescind_response(spark: SparkSession, snapshot_dir: str) -> DataFrame
 def service_period_events(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Supply start and end boundaries from dated inbound messages."""
     return L.service_period_events(Tables(spark, snapshot_dir).account_actions)
+
+
+def action_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Final state of each account after folding all its inbox messages in id order."""
+    from gridbook.operators import replay as RP
+
+    return RP.action_replay(*_msgs(spark, snapshot_dir))
+
+
+def _inbound_run(t: Tables) -> tuple[DataFrame, DataFrame]:
+    from pyspark.sql import functions as F
+
+    from gridbook.operators import replay as RP
+
+    steps = RP.replay_steps(t.account_actions, t.accounts)
+    linked = L.action_correlate(t.account_actions, t.accounts, t.market_settings)
+    outcomes = (steps.select("account_action_id", "account_id", "tran_code", F.col("outcome").alias("new_status"),
+                             F.col("status").alias("account_status_after"))
+                .join(linked.select("account_action_id", "response_action_id"), "account_action_id", "left"))
+    return steps, outcomes
+
+
+def inbound_action_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Outcome of every inbox message after the replay, with the response that answered it if any."""
+    return _inbound_run(Tables(spark, snapshot_dir))[1]
+
+
+def write_inbound_action_run(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
+    """Write the account snapshot after the replay, the stamped action table and new status-log rows."""
+    from pyspark.sql import functions as F
+
+    from gridbook.operators import replay as RP
+
+    t = Tables(spark, snapshot_dir)
+    final = RP.action_replay(t.account_actions, t.accounts)
+    state_cols = [c for c in RP.STATE]
+    accounts = (t.accounts.alias("a").join(final.alias("f"), "account_id", "left")
+                .select("account_id", *[F.coalesce(F.col(f"f.{c}"), F.col(f"a.{c}")).alias(c) if c in state_cols
+                                        else F.col(f"a.{c}") for c in t.accounts.columns if c != "account_id"]))
+    linked = L.action_correlate(t.account_actions, t.accounts, t.market_settings)
+    steps = RP.replay_steps(t.account_actions, t.accounts).select("account_action_id", F.col("outcome").alias("_outcome"))
+    actions = (t.account_actions.join(steps, "account_action_id", "left")
+               .join(linked.select("account_action_id", F.col("new_status").alias("_linked")), "account_action_id", "left")
+               .withColumn("status", F.coalesce("_linked", "_outcome", "status")).drop("_outcome", "_linked"))
+    log = (final.join(t.accounts.select("account_id", F.col("status").alias("_before")), "account_id")
+           .where(~F.col("status").eqNullSafe(F.col("_before")))
+           .select("account_id", "status", F.lit("INBOUND_RUN").alias("logged_by")))
+    out = out_dir.rstrip("/")
+    accounts.write.mode("overwrite").parquet(f"{out}/accounts.parquet")
+    actions.write.mode("overwrite").parquet(f"{out}/account_actions.parquet")
+    log.write.mode("overwrite").parquet(f"{out}/account_status_log_new.parquet")
