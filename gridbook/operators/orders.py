@@ -382,25 +382,61 @@ class Validation(NamedTuple):
     error_log: DataFrame  # one row per order and error
 
 
-def order_validate(ord_accounts: DataFrame, accounts: DataFrame, market_settings: DataFrame,
-                   customer_errors: DataFrame | None = None, other_errors: DataFrame | None = None,
-                   ord_account_id: int | None = None) -> Validation:
-    """Route open orders: field error -> REVIEW, duplicate -> DUPLICATE_NEW, other error -> REVIEW_NEW, else SEND_CUST.
+def readiness_status() -> Column:
+    """Status after the readiness step, as a column over one order row."""
+    complete = F.col("bank_type").isNotNull() & ~is_blank("bank_account") & F.coalesce(F.col("signed_flag"), F.lit(False))
+    return (F.when(F.col("status").isin("SEND_CUST", "SEND_ESCO"),
+                   F.when(complete, F.lit("SEND_ESCO")).otherwise(F.lit("SEND_CUST")))
+            .otherwise(F.col("status")))
 
-    Duplicate flags come from the three duplicate passes and the prior-sale
-    flags.  ``customer_errors`` (ord_cust_id, message) replaces an order's
-    message; ``other_errors`` (ord_account_id, error_code) adds non-field
-    errors such as rate checks.  With ``ord_account_id`` the one order is
-    reported and nothing is routed.
+
+def duplicate_codes(orders: DataFrame, market_settings: DataFrame) -> DataFrame:
+    """Duplicate and prior-sale codes of every open order, from two aggregates over distinct orders.
+
+    One aggregate on the account key yields the survivors of the batch and
+    green passes and the holders for the prior-sale flags; a second one on the
+    account-number prefix serves the prefix pass.  The results equal the
+    separate passes (``order_batch_duplicates``, ``order_green_duplicates``,
+    ``order_prior_sale_flags``, ``order_prefix_duplicates``).
     """
-    base = order_field_errors(open_orders(ord_accounts), accounts)
-    dup_rows = (order_batch_duplicates(ord_accounts).select("ord_account_id", F.lit("DUPLICATE_ORDER").alias("code"))
-                .unionByName(order_prefix_duplicates(ord_accounts, market_settings).select("ord_account_id", F.lit("DUPLICATE_PREFIX").alias("code")))
-                .unionByName(order_green_duplicates(ord_accounts).select("ord_account_id", F.lit("DUPLICATE_GREEN").alias("code")))
-                .unionByName(order_prior_sale_flags(ord_accounts).select(
-                    "ord_account_id", F.when(F.col("prior_sale_flag"), F.lit("PRIOR_SALE")).otherwise(F.lit("PRIOR_GREEN_SALE")).alias("code"))))
-    dups = dup_rows.groupBy("ord_account_id").agg(F.array_sort(F.collect_set("code")).alias("dup_errors"))
-    df = base.join(dups, "ord_account_id", "left")
+    oid = F.col("ord_account_id")
+    is_open = F.col("status").isin(*OPEN_ORDER_STATUSES)
+    holder = F.col("status").isNotNull() & ~F.col("status").isin(*HOLDING_EXCLUDED)
+    green_type = F.coalesce(F.col("sale_type").isin(*GREEN_SALE_TYPES), F.lit(False))
+    keyed = orders.where(_key_complete())
+    g = keyed.groupBy(*KEY).agg(
+        F.max(F.when(is_open & ~is_upgrade(), oid)).alias("_keep_plain"),
+        F.max(F.when(is_open & is_upgrade(), oid)).alias("_keep_green"),
+        F.min(F.when(holder, oid)).alias("_lo"), F.max(F.when(holder, oid)).alias("_hi"),
+        F.min(F.when(holder & green_type, oid)).alias("_glo"), F.max(F.when(holder & green_type, oid)).alias("_ghi"))
+    markets = bounded_broadcast(market_settings.where(F.col("market") == PREFIX_MARKET)
+                                .select("esco_code", "utility_code", "commodity").distinct(), 10_000)
+    pkey = ["utility_code", "esco_code", "commodity", "_prefix"]
+    prefixed = (orders.where(is_open & ~is_upgrade())
+                .join(markets, ["esco_code", "utility_code", "commodity"], "left_semi")
+                .withColumn("_prefix", F.substring("account_num", 1, PREFIX_LENGTH))
+                .where(F.col("_prefix").isNotNull()))
+    p = prefixed.groupBy(*pkey).agg(F.max("ord_account_id").alias("_keep_prefix"))
+    pflag = prefixed.join(p, pkey).where(oid != F.col("_keep_prefix")).select("ord_account_id", F.lit(True).alias("_dup_prefix"))
+    cand = orders.where(is_open).join(g, KEY, "left").join(pflag, "ord_account_id", "left")
+    other = (F.col("_lo") != oid) | (F.col("_hi") != oid)
+    green_other = F.col("_glo").isNotNull() & ((F.col("_glo") != oid) | (F.col("_ghi") != oid))
+    prior_ok = F.col("status").isin("NEW", "SEND_CUST")
+    codes = error_list(
+        (~is_upgrade() & (oid != F.col("_keep_plain")), "DUPLICATE_ORDER"),
+        (F.col("_dup_prefix"), "DUPLICATE_PREFIX"),
+        (is_upgrade() & (oid != F.col("_keep_green")), "DUPLICATE_GREEN"),
+        (prior_ok & ~is_upgrade() & other, "PRIOR_SALE"),
+        (prior_ok & is_upgrade() & green_other, "PRIOR_GREEN_SALE"),
+    )
+    return cand.select("ord_account_id", codes.alias("dup_errors"))
+
+
+def route_orders(orders: DataFrame, accounts: DataFrame, market_settings: DataFrame,
+                 customer_errors: DataFrame | None = None, other_errors: DataFrame | None = None) -> Validation:
+    """Route distinct, keyed orders (see ``order_validate``)."""
+    base = order_field_errors(orders.where(F.col("status").isin(*OPEN_ORDER_STATUSES)), accounts)
+    df = base.join(duplicate_codes(orders, market_settings), "ord_account_id", "left")
     if other_errors is not None:
         others = other_errors.groupBy("ord_account_id").agg(F.array_sort(F.collect_set("error_code")).alias("other_errors"))
         df = df.join(others, "ord_account_id", "left")
@@ -411,8 +447,8 @@ def order_validate(ord_accounts: DataFrame, accounts: DataFrame, market_settings
         df = df.join(cust, "ord_cust_id", "left")
     else:
         df = df.withColumn("customer_message", F.lit(None).cast("string"))
-    dup_e = F.coalesce("dup_errors", F.array().cast("array<string>"))
-    oth_e = F.coalesce("other_errors", F.array().cast("array<string>"))
+    empty = F.array().cast("array<string>")
+    dup_e, oth_e = F.coalesce("dup_errors", empty), F.coalesce("other_errors", empty)
     new_status = (F.when(F.size("field_errors") > 0, F.lit("REVIEW"))
                   .when(F.size(dup_e) > 0, F.lit("DUPLICATE_NEW"))
                   .when((F.size(oth_e) > 0) | F.col("customer_message").isNotNull(), F.lit("REVIEW_NEW"))
@@ -421,7 +457,68 @@ def order_validate(ord_accounts: DataFrame, accounts: DataFrame, market_settings
     message = F.coalesce("customer_message", F.when(F.size(all_errors) > 0, F.array_join(all_errors, ", ")))
     routed = df.select("ord_account_id", "ord_cust_id", F.col("status").alias("old_status"),
                        new_status.alias("new_status"), all_errors.alias("errors"), message.alias("message"))
-    if ord_account_id is not None:
-        routed = routed.where(F.col("ord_account_id") == ord_account_id).withColumn("new_status", F.col("old_status"))
     log = routed.select("ord_account_id", "new_status", F.explode("errors").alias("error_code"), "message")
     return Validation(routed, log)
+
+
+def order_validate(ord_accounts: DataFrame, accounts: DataFrame, market_settings: DataFrame,
+                   customer_errors: DataFrame | None = None, other_errors: DataFrame | None = None,
+                   ord_account_id: int | None = None) -> Validation:
+    """Route open orders: field error -> REVIEW, duplicate -> DUPLICATE_NEW, other error -> REVIEW_NEW, else SEND_CUST.
+
+    Duplicate flags come from the three duplicate passes and the prior-sale
+    flags.  ``customer_errors`` (ord_cust_id, message) replaces an order's
+    message; ``other_errors`` (ord_account_id, error_code) adds non-field
+    errors such as rate checks.  With ``ord_account_id`` the one order is
+    reported and nothing is routed.
+    """
+    r = route_orders(with_account_key(distinct_orders(ord_accounts)), accounts, market_settings, customer_errors, other_errors)
+    if ord_account_id is None:
+        return r
+    one = r.orders.where(F.col("ord_account_id") == ord_account_id).withColumn("new_status", F.col("old_status"))
+    return Validation(one, r.error_log.where(F.col("ord_account_id") == ord_account_id))
+
+
+# --- whole runs -------------------------------------------------------------------------
+
+class IntakeRun(NamedTuple):
+    orders: DataFrame     # conformed orders
+    customers: DataFrame  # conformed customers, the synced batch marked SYNCED
+    contacts: DataFrame   # contacts with their title code
+    synced: DataFrame     # the customers copied downstream in this run
+    report: DataFrame     # one row per order: conformed values and whether its customer was synced
+
+
+def order_intake_sync(ord_accounts: DataFrame, ord_customers: DataFrame, ord_contacts: DataFrame,
+                      default_esco: str = DEFAULT_ESCO, plain_sale_type: str = PLAIN_SALE_TYPE,
+                      default_language: str = DEFAULT_LANGUAGE, limit: int = 500) -> IntakeRun:
+    """Conform staged orders, customers and contacts, then copy the next batch of NEW customers downstream."""
+    d = intake_order_defaults(ord_accounts, ord_customers, default_esco)
+    langs = d.customers.select("ord_cust_id", F.col("language_code").alias("_lang"))
+    orders = (d.orders.withColumn("sale_type", F.coalesce("sale_type", F.lit(plain_sale_type)))
+              .join(langs, "ord_cust_id", "left")
+              .withColumn("language_code", F.coalesce("_lang", F.lit(default_language))).drop("_lang"))
+    sync = intake_sync_batch(d.customers, limit)
+    contacts = ord_contacts.join(intake_conform_contacts(ord_contacts), "ord_contact_id")
+    taken = sync.batch.select("ord_cust_id", F.lit(True).alias("customer_synced"))
+    report = (orders.join(F.broadcast(taken), "ord_cust_id", "left")
+              .select("ord_account_id", "ord_cust_id", "esco_code", "sale_type", "language_code",
+                      F.coalesce("customer_synced", F.lit(False)).alias("customer_synced")))
+    return IntakeRun(orders, sync.source, contacts, sync.downstream, report)
+
+
+def order_validation_run(ord_accounts: DataFrame, accounts: DataFrame, market_settings: DataFrame,
+                         customer_errors: DataFrame | None = None) -> DataFrame:
+    """Readiness first (SEND_CUST <-> SEND_ESCO), then validation and routing of the open orders.
+
+    Because readiness runs before routing, a NEW order reaches SEND_ESCO only
+    on a later run.  One row per order whose status changes or that has errors.
+    """
+    orders = (with_account_key(distinct_orders(ord_accounts))
+              .withColumn("_before", F.col("status")).withColumn("status", readiness_status()))
+    routed = route_orders(orders, accounts, market_settings, customer_errors).orders
+    return (orders.select("ord_account_id", "_before", F.col("status").alias("after_readiness"))
+            .join(routed.select("ord_account_id", "new_status", "errors", "message"), "ord_account_id", "left")
+            .select("ord_account_id", F.col("_before").alias("old_status"), "after_readiness",
+                    F.coalesce("new_status", "after_readiness").alias("new_status"), "errors", "message")
+            .where(~F.col("new_status").eqNullSafe(F.col("old_status")) | (F.size(F.coalesce("errors", F.array())) > 0)))
