@@ -252,31 +252,39 @@ LIVE_STATUSES = ("ACTIVE", "ENROLL_SENT", "SENT_ESCO", "RESENT_ESCO")
 CANCELLED_STATUSES = ("CANCELLED", "CANCELLED_NO_INVOICE", "CANCEL_REJECTED", "CANCELLED_ENROLL_REJECTED_NOT_FIRST_IN")
 
 
-def account_candidates(ord_accounts: DataFrame, accounts: DataFrame, ord_contacts: DataFrame,
-                       bank_contract: DataFrame) -> DataFrame:
+def account_candidates(ord_accounts: DataFrame, accounts: DataFrame, ord_contacts: DataFrame | None = None,
+                       bank_contract: DataFrame | None = None) -> DataFrame:
     """Ready orders enriched with the existing account, signatory contact and mandate before disposition.
 
-    The existing account is found by account key, else by the order's account
-    id.  The signatory is the highest contact id of the order customer whose
-    name equals the order's bank account holder; the mandate is the
-    customer's lowest active or pending mandate on the same bank account.
+    The existing account is found by account id, else by account key.  The
+    signatory is the highest contact id of the order customer whose name
+    equals the order's bank account holder; the mandate is the customer's
+    lowest active or pending mandate on the same bank account.  Without
+    contacts or mandates those checks are skipped (``checked`` is false).
     """
     o = distinct_orders(ord_accounts).where(F.col("status") == "SEND_ESCO")
     m = _match_account(o, accounts)
     acct = accounts.select(F.col("account_id").alias("match_account_id"), F.col("status").alias("account_status"),
                            "green_rate_code", "cancel_date", F.col("cust_id").alias("account_cust_id"))
     m = m.join(acct, "match_account_id", "left")
-    names = (ord_contacts.select("ord_cust_id", "ord_contact_id",
-                                 F.lower(F.trim(F.concat_ws(" ", "first_name", "last_name"))).alias("_name"))
-             .groupBy("ord_cust_id", "_name").agg(F.max("ord_contact_id").alias("signatory_ord_contact_id")))
-    m = m.withColumn("_name", F.lower(F.trim("bank_account_name"))).join(names, ["ord_cust_id", "_name"], "left")
-    mandates = (bank_contract.where(F.col("status").isin("ACTIVE", "PENDING"))
-                .groupBy("cust_id", "bank_account").agg(F.min("bank_contract_id").alias("bank_contract_id")))
-    m = m.join(mandates.withColumnRenamed("cust_id", "account_cust_id"), ["account_cust_id", "bank_account"], "left")
+    checked = ord_contacts is not None and bank_contract is not None
+    if checked:
+        names = (ord_contacts.select("ord_cust_id", "ord_contact_id",
+                                     F.lower(F.trim(F.concat_ws(" ", "first_name", "last_name"))).alias("_name"))
+                 .groupBy("ord_cust_id", "_name").agg(F.max("ord_contact_id").alias("signatory_ord_contact_id")))
+        m = m.withColumn("_name", F.lower(F.trim("bank_account_name"))).join(names, ["ord_cust_id", "_name"], "left")
+        mandates = (bank_contract.where(F.col("status").isin("ACTIVE", "PENDING"))
+                    .groupBy("cust_id", "bank_account").agg(F.min("bank_contract_id").alias("bank_contract_id")))
+        m = m.join(mandates.withColumnRenamed("cust_id", "account_cust_id"), ["account_cust_id", "bank_account"], "left")
+    else:
+        m = (m.withColumn("signatory_ord_contact_id", F.lit(None).cast("bigint"))
+             .withColumn("bank_contract_id", F.lit(None).cast("bigint")))
     tax = F.coalesce("tax_rate", F.lit(0).cast("decimal(18,6)"))
     return m.select("ord_account_id", "ord_cust_id", "match_account_id", "account_status", "green_rate_code", "cancel_date",
-                    "sale_type", "hold_type", "signup_date", "same_call_green_upgrade_flag", "tax_district",
-                    tax.alias("tax_rate"), "signatory_ord_contact_id", "bank_contract_id", "bank_type")
+                    "sale_type", "hold_type", "signup_date", F.to_date("verif_ts").alias("verif_date"), "csr_id",
+                    "contract_id", "same_call_green_upgrade_flag", "tax_district", tax.alias("tax_rate"),
+                    "signatory_ord_contact_id", "bank_contract_id", "bank_type", "utility_code", "esco_code", "commodity",
+                    "account_num_key", F.lit(checked).alias("checked"))
 
 
 def account_disposition(candidates: DataFrame) -> DataFrame:
@@ -296,8 +304,8 @@ def account_disposition(candidates: DataFrame) -> DataFrame:
     live = F.coalesce(st.isin(*LIVE_STATUSES), F.lit(False))
     cancelled = F.coalesce(st.isin(*CANCELLED_STATUSES), F.lit(False))
     errors = F.array_compact(F.array(
-        F.when(F.col("signatory_ord_contact_id").isNull(), F.lit("NO_SIGNATORY")),
-        F.when(F.col("bank_type").isNotNull() & F.col("bank_contract_id").isNull(), F.lit("NO_MANDATE"))))
+        F.when(F.col("checked") & F.col("signatory_ord_contact_id").isNull(), F.lit("NO_SIGNATORY")),
+        F.when(F.col("checked") & F.col("bank_type").isNotNull() & F.col("bank_contract_id").isNull(), F.lit("NO_MANDATE"))))
     outcome = (F.when(F.size(errors) > 0, F.lit("REVIEW"))
                .when(F.col("match_account_id").isNull(), F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("CREATE")))
                .when(st == "ENROLL_REJECTED", F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("RESUBMIT")))
@@ -320,4 +328,139 @@ def account_disposition(candidates: DataFrame) -> DataFrame:
                     .when(outcome == "REVIEW", F.lit("REVIEW_NEW")).otherwise(F.lit("SENT_ESCO")))
     return candidates.select("ord_account_id", "match_account_id", outcome.alias("outcome"),
                              new_account_status.alias("new_account_status"), order_status.alias("new_order_status"),
-                             errors.alias("errors"))
+                             errors.alias("errors"), "verif_date", "signup_date", "csr_id", "contract_id", "commodity",
+                             "green_rate_code")
+
+
+# Green rate given to an upgraded account, per commodity (the rate table is not part of the snapshot).
+def default_green_rate(commodity: Column) -> Column:
+    return F.concat(F.lit("GREEN_"), commodity)
+
+
+def account_green_upgrade(ord_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Live accounts sold a green upgrade get the green rate and a rate-change flag.
+
+    Upgrades already on a green rate go to review (ALREADY_GREEN).  An upgrade
+    whose account key matches no account yet may match an account that a
+    plain order of the same run creates; it upgrades that new account.
+    """
+    disp = account_disposition(account_candidates(ord_accounts, accounts))
+    upgrades = disp.where(F.col("outcome") == "UPGRADE").select(
+        F.col("match_account_id").alias("account_id"), "ord_account_id", F.lit(False).alias("new_account"))
+    # second phase: upgrades with no account, matched to accounts created by this run
+    cand = account_candidates(ord_accounts, accounts)
+    orphan = cand.where(F.col("match_account_id").isNull() & F.coalesce(F.col("sale_type") == "GREEN_UPGRADE", F.lit(False)))
+    created = account_create(ord_accounts, accounts).accounts.select(
+        "utility_code", "esco_code", "commodity", F.col("account_num").alias("account_num_key"),
+        F.col("account_id").alias("new_account_id"))
+    second = orphan.join(created, KEY).select(F.col("new_account_id").alias("account_id"), "ord_account_id",
+                                              F.lit(True).alias("new_account"))
+    both = upgrades.unionByName(second)
+    best = both.groupBy("account_id").agg(F.max_by(F.struct("ord_account_id", "new_account"), "ord_account_id").alias("o"))
+    comm = accounts.select("account_id", "commodity")
+    cc = created.select(F.col("new_account_id").alias("account_id"), F.col("commodity").alias("_c"))
+    return (best.join(comm, "account_id", "left").join(cc, "account_id", "left")
+            .select("account_id", F.col("o.ord_account_id").alias("ord_account_id"),
+                    default_green_rate(F.coalesce("commodity", "_c")).alias("green_rate_code"),
+                    F.lit(True).alias("need_rate_change_flag"), F.col("o.new_account").alias("new_account")))
+
+
+def account_reactivate(ord_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Retain, win back or resell accounts from ready orders by the disposition table (newest order per account).
+
+    Retention of an ACTIVE account keeps its status; a cancelled account is
+    reinstated (retention), re-enrolled as a winback (REINSTATEMENT_ESCO) or
+    resold (SENT_ESCO), or put on HOLD when the order is held.  The account
+    takes the order's verification and signup dates, and a cancelled account
+    takes the order's contract; winbacks and resales also take its rep.
+    """
+    disp = account_disposition(account_candidates(ord_accounts, accounts))
+    r = disp.where(F.col("outcome").isin("RETAIN", "WINBACK", "RESELL"))
+    best = r.groupBy("match_account_id").agg(F.max_by(F.struct(*[c for c in r.columns if c != "match_account_id"]),
+                                                     "ord_account_id").alias("o"))
+    st = accounts.select(F.col("account_id").alias("match_account_id"), F.col("status").alias("_old"))
+    o = F.col("o")
+    return (best.join(st, "match_account_id").select(
+        F.col("match_account_id").alias("account_id"), o["ord_account_id"].alias("ord_account_id"),
+        o["outcome"].alias("outcome"), F.coalesce(o["new_account_status"], F.col("_old")).alias("new_status"),
+        o["verif_date"].alias("verif_date"), o["signup_date"].alias("signup_date"),
+        F.when(o["outcome"].isin("WINBACK", "RESELL"), o["csr_id"]).alias("csr_id"),
+        F.when(F.col("_old") != "ACTIVE", o["contract_id"]).alias("contract_id")))
+
+
+class AccountPromotion(NamedTuple):
+    orders: DataFrame    # one row per ready order: outcome, account, next statuses
+    accounts: DataFrame  # account snapshot after the run
+    links: DataFrame     # new mandate links of created accounts
+
+
+def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, ord_contacts: DataFrame, bank_contract: DataFrame,
+                          as_of: dt.datetime = DEFAULT_AS_OF) -> AccountPromotion:
+    """Disposition of every ready order, then create, resubmit, upgrade or revive its account."""
+    disp = account_disposition(account_candidates(ord_accounts, accounts, ord_contacts, bank_contract))
+    cand = account_candidates(ord_accounts, accounts, ord_contacts, bank_contract)
+    creates = cand.join(disp.where(F.col("outcome") == "CREATE").select("ord_account_id"), "ord_account_id", "left_semi")
+    first = creates.groupBy(*KEY).agg(F.min("ord_account_id").alias("_first"))
+    base = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0)).alias("_base"))
+    new = (creates.join(first, KEY).crossJoin(F.broadcast(base))
+           .withColumn("new_account_id", F.when(F.col("ord_account_id") == F.col("_first"),
+                                                F.col("_base") + F.col("ord_account_id")))
+           .withColumn("created_for", F.col("_base") + F.col("_first")))
+    new_accounts = new.where(F.col("new_account_id").isNotNull()).select(
+        F.col("new_account_id").alias("account_id"), "utility_code", "esco_code", "commodity",
+        F.col("account_num_key").alias("account_num"),
+        F.concat(F.col("new_account_id").cast("string"), F.lit("00000")).alias("esco_account_num"),
+        F.when(F.col("hold_type").isNotNull(), F.lit("HOLD")).otherwise(F.lit("SENT_ESCO")).alias("status"),
+        "verif_date", as_of_ts(as_of).alias("updated_ts"), "bank_contract_id", "ord_account_id")
+    outcome = disp.join(new.select("ord_account_id", "new_account_id", "created_for"), "ord_account_id", "left")
+    status = (F.when((F.col("outcome") == "CREATE") & F.col("new_account_id").isNull(), F.lit("DUPLICATE_NEW"))
+              .otherwise(F.col("new_order_status")))
+    created_status = F.when(F.col("new_account_id").isNotNull(),
+                            F.when(F.col("_hold").isNotNull(), F.lit("HOLD")).otherwise(F.lit("SENT_ESCO")))
+    holds = creates.select("ord_account_id", F.col("hold_type").alias("_hold"))
+    orders = outcome.join(holds, "ord_account_id", "left").select(
+        "ord_account_id", "outcome", F.coalesce("match_account_id", "created_for").alias("account_id"),
+        F.coalesce(created_status, F.col("new_account_status")).alias("new_account_status"),
+        status.alias("new_order_status"), "errors")
+    changes = (disp.where(F.col("new_account_status").isNotNull())
+               .groupBy("match_account_id").agg(F.max_by("new_account_status", "ord_account_id").alias("_new_status")))
+    updated = (accounts.join(changes.withColumnRenamed("match_account_id", "account_id"), "account_id", "left")
+               .withColumn("status", F.coalesce("_new_status", "status")).drop("_new_status"))
+    snapshot = updated.unionByName(new_accounts.drop("bank_contract_id", "ord_account_id"), allowMissingColumns=True)
+    links = new_accounts.where(F.col("bank_contract_id").isNotNull()).select(
+        "account_id", "bank_contract_id", F.to_date(as_of_ts(as_of)).alias("start_date"),
+        F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("active_flag"))
+    return AccountPromotion(orders, snapshot, links)
+
+
+class CustomerPromotion(NamedTuple):
+    report: DataFrame         # one row per eligible order customer with its action, customer id and contacts added
+    new_customers: DataFrame  # customers to insert
+    ord_customers: DataFrame  # order customers with their customer id filled
+    contacts: ContactMerge
+
+
+def customer_promotion_run(ord_customers: DataFrame, ord_contacts: DataFrame, ord_accounts: DataFrame,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> CustomerPromotion:
+    """Promote ready order customers, link the rest to existing or new customers, then merge their contacts.
+
+    New customer ids continue from the current maximum, offset by the
+    founding order customer's id, so they are unique and reproducible.
+    """
+    decisions = cust_promote(ord_customers, ord_accounts)
+    base = ord_customers.agg(F.coalesce(F.max("cust_id"), F.lit(0)).alias("_base"))
+    assigned = decisions.crossJoin(F.broadcast(base)).withColumn(
+        "new_cust_id", F.coalesce("target_cust_id", F.col("_base") + F.col("target_ord_cust_id"))).drop("_base")
+    new_customers = (assigned.where(F.col("action") == "INSERT").join(ord_customers.drop("cust_num"), "ord_cust_id")
+                     .select(F.col("new_cust_id").alias("cust_id"), "cust_num", "cust_name", "address", "city", "zip",
+                             "esco_code", "language_code", "birth_date", "personal_tax_num", "business_tax_num",
+                             "legacy_seq_num"))
+    ids = assigned.select("ord_cust_id", F.col("new_cust_id").alias("_new"))
+    linked = (ord_customers.join(ids, "ord_cust_id", "left")
+              .withColumn("cust_id", F.coalesce("cust_id", "_new")).drop("_new"))
+    merged = contact_merge(ord_contacts, linked, as_of)
+    added = merged.appended.groupBy("cust_id").agg(F.count(F.lit(1)).alias("contacts_added"))
+    report = (assigned.join(added.withColumnRenamed("cust_id", "new_cust_id"), "new_cust_id", "left")
+              .select("ord_cust_id", "cust_num", "action", F.col("new_cust_id").alias("cust_id"),
+                      F.coalesce("contacts_added", F.lit(0)).cast("bigint").alias("customer_contacts_added")))
+    return CustomerPromotion(report, new_customers, linked, merged)

@@ -56,3 +56,48 @@ def account_disposition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Disposition of every ready order."""
     t = Tables(spark, snapshot_dir)
     return P.account_disposition(P.account_candidates(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract))
+
+
+def account_green_upgrade(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Accounts that receive a green rate from an upgrade order."""
+    t = Tables(spark, snapshot_dir)
+    return P.account_green_upgrade(t.ord_accounts, t.accounts)
+
+
+def account_reactivate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Accounts retained, won back or resold by a ready order."""
+    t = Tables(spark, snapshot_dir)
+    return P.account_reactivate(t.ord_accounts, t.accounts)
+
+
+def account_promotion_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Outcome, account and next statuses of every ready order."""
+    t = Tables(spark, snapshot_dir)
+    return P.account_promotion_run(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract).orders
+
+
+def write_account_promotion_run(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
+    """Write the order outcomes, the account snapshot after the run and the new mandate links."""
+    t = Tables(spark, snapshot_dir)
+    r = P.account_promotion_run(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract)
+    out = out_dir.rstrip("/")
+    r.orders.write.mode("overwrite").parquet(f"{out}/order_outcomes.parquet")
+    r.accounts.write.mode("overwrite").parquet(f"{out}/accounts.parquet")
+    r.links.write.mode("append").parquet(f"{out}/account_bank_contract_new.parquet")
+
+
+def customer_promotion_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Action, customer id and contacts added for every promoted order customer."""
+    t = Tables(spark, snapshot_dir)
+    return P.customer_promotion_run(t.ord_customers, t.ord_contacts, t.ord_accounts).report
+
+
+def write_customer_promotion_run(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
+    """Write new customers, linked order customers, appended contacts and contact stamps."""
+    t = Tables(spark, snapshot_dir)
+    r = P.customer_promotion_run(t.ord_customers, t.ord_contacts, t.ord_accounts)
+    out = out_dir.rstrip("/")
+    r.new_customers.write.mode("append").parquet(f"{out}/customers.parquet")
+    r.ord_customers.write.mode("overwrite").parquet(f"{out}/ord_customers.parquet")
+    r.contacts.appended.write.mode("append").parquet(f"{out}/contacts.parquet")
+    r.contacts.stamped.write.mode("overwrite").parquet(f"{out}/ord_contact_stamps.parquet")
