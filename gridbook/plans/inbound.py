@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.operators import lifecycle as L
+from gridbook.operators import ownership as OW
 from gridbook.sources import Tables
 
 
@@ -133,3 +134,9 @@ def write_inbound_action_run(spark: SparkSession, snapshot_dir: str, out_dir: st
     accounts.write.mode("overwrite").parquet(f"{out}/accounts.parquet")
     actions.write.mode("overwrite").parquet(f"{out}/account_actions.parquet")
     log.write.mode("overwrite").parquet(f"{out}/account_status_log_new.parquet")
+
+
+def action_owner_transfer(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Outcome of every loaded split or merge change request: old and new owner, dates, review reason."""
+    t = Tables(spark, snapshot_dir)
+    return OW.action_owner_transfer(t.account_actions, t.accounts).outcomes

@@ -66,3 +66,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df):
+    """Cut a long lineage: a reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    Used between the steps of multi-step runs, so that each step's plan
+    starts from stored rows; a lost executor recomputes from the checkpoint,
+    not from the first step.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
