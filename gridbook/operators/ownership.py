@@ -95,3 +95,39 @@ def action_owner_transfer(account_actions: DataFrame, accounts: DataFrame,
     merges = (accepted.where(F.col("change_code") == "CUST_ID_MERGE")
               .select("account_action_id", "source_cust_id", "target_cust_id"))
     return OwnerTransfer(outcomes, closed.unionByName(opened), acct, merges)
+
+
+ACTION_OWNER_TRANSFER_SQL = """
+WITH m AS (
+  SELECT x.account_action_id, x.account_id, x.change_code, x.effective_date, a.cust_id AS initial_cust_id,
+         TRY_CAST(NULLIF(regexp_extract(x.change_value, '\\[cust_id\\]\\s*=\\s*''?\\s*(-?[0-9]+)\\s*''?', 1), '')
+                  AS BIGINT) AS target_cust_id,
+         coalesce(a.start_date, a.verif_date) AS hist_start
+  FROM account_actions x JOIN accounts a ON a.account_id = x.account_id
+  WHERE x.status = 'LOADED' AND x.file_type IN ('FROM_UTILITY', 'FROM_PORTAL', 'UI')
+    AND x.tran_code = 'CHANGE_REQ' AND x.change_code IN ('CUST_ID_SPLIT', 'CUST_ID_MERGE')
+), p AS (
+  SELECT *, max(CASE WHEN coalesce(target_cust_id, 0) <> 0 AND effective_date IS NOT NULL THEN effective_date END)
+              OVER (PARTITION BY account_id ORDER BY account_action_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_eff
+  FROM m
+), e AS (
+  SELECT *, CASE WHEN coalesce(target_cust_id, 0) = 0 THEN 'NO_TARGET_CUST'
+                 WHEN effective_date IS NULL THEN 'NO_EFFECTIVE_DATE'
+                 WHEN effective_date <= hist_start OR effective_date <= prior_eff THEN 'OWNER_OVERLAP' END AS error
+  FROM p
+), n AS (
+  SELECT *, min(CASE WHEN error IS NULL THEN effective_date END)
+              OVER (PARTITION BY account_id ORDER BY account_action_id
+                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_eff,
+            max(CASE WHEN error IS NULL THEN account_action_id END)
+              OVER (PARTITION BY account_id ORDER BY account_action_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_id
+  FROM e
+)
+SELECT n.account_action_id, n.account_id, n.change_code,
+       coalesce(prev.target_cust_id, n.initial_cust_id) AS source_cust_id, n.target_cust_id, n.effective_date,
+       CASE WHEN n.error IS NULL THEN n.next_eff - 1 END AS new_owner_end_date,
+       CASE WHEN n.error IS NULL THEN 'PROCESSED' ELSE 'NEEDS_REVIEW' END AS outcome, n.error
+FROM n LEFT JOIN n prev ON prev.account_action_id = n.prev_id
+"""
