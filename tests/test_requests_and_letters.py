@@ -244,3 +244,36 @@ def test_outbox_batch_and_document_results(spark):
     assert q[("account_send", 1)] == ("KEY1", "DOCUMENT_CREATED", d(1998, 6, 5))
     assert q[("cust_send", 2)] == (None, "DOCUMENT_CREATED", None)
     assert q[("account_send", 4)] == (None, "DOCUMENT_FAILED", None)
+
+
+def test_mandate_create_reuse_defaults_and_banks(spark):
+    mandates = make(spark, "bank_contract", [
+        {"bank_contract_id": 10, "cust_id": 1, "status": "ACTIVE", "document_key": "DK1", "bank_id": 5},
+        {"bank_contract_id": 11, "cust_id": 1, "status": "NEW", "document_key": "DK2", "bank_id": 5},
+    ])
+    banks = make(spark, "banks", [{"bank_id": 5, "cust_id": 1, "bank_account": "IT00A1", "document_key": "OLD",
+                                   "status": "ACTIVE"}])
+    contacts = spark.createDataFrame([(70, "Ann", "Lee", "TAX1"), (71, "Bo", None, None)],
+                                     "contact_id long, first_name string, last_name string, personal_tax_num string")
+    custs = spark.createDataFrame([(1,), (2,)], "cust_id long")
+    cols = ("request_id long, cust_id long, bank_type string, bank_account string, bank_account_name string, "
+            "signatory_contact_id long, signatory_email string, document_key string, signed_date date")
+    reqs = spark.createDataFrame([
+        (1, 1, "SEPA_DD", "IT00A1", "Ann Lee", 70, "ann@x.example", "DK1", None),   # active mandate with this key
+        (2, 1, "SEPA_DD", "IT00A1", "Ann Lee", 70, "ann@x.example", "DK2", None),   # key only on a NEW mandate
+        (3, 2, "SEPA_DD", "IT00B2", "Bo", 70, "bo@x.example", "DK3", d(1998, 5, 1)),
+        (4, 2, "SEPA_DD", "IT00B3", "Bo", 71, "bo@x.example", "DK4", None),          # contact has no tax number
+        (5, 3, "SEPA_DD", "IT00C1", "Cy", 99, " ", None, None),                      # unknown customer and contact
+    ], cols)
+    out = MR.mandate_create(reqs, contacts, mandates, banks, custs, as_of=AS_OF)
+    res = {r.request_id: (r.outcome, r.bank_contract_id, r.bank_id, list(r.errors)) for r in out.results.collect()}
+    assert res[1] == ("REUSED", 10, 5, [])
+    assert res[2] == ("CREATED", 12, 5, [])
+    assert res[3] == ("CREATED", 13, 6, [])
+    assert res[4] == ("REJECTED", None, None, ["NO_SIGNATORY_TAX_NUM"])
+    assert res[5] == ("REJECTED", None, None, ["UNKNOWN_CUSTOMER", "NO_SIGNATORY_EMAIL", "UNKNOWN_CONTACT"])
+    new = {r.bank_contract_id: (r.status, r.start_date, r.signatory_name, r.signatory_personal_tax_num)
+           for r in out.new_mandates.collect()}
+    assert new == {12: ("NEW", d(1998, 6, 5), "Ann Lee", "TAX1"), 13: ("NEW", d(1998, 5, 1), "Ann Lee", "TAX1")}
+    assert [(r.bank_id, r.cust_id, r.bank_account) for r in out.new_banks.collect()] == [(6, 2, "IT00B2")]
+    assert [(r.bank_id, r.new_status, r.document_key) for r in out.bank_changes.collect()] == [(5, "NEW", "DK2")]
