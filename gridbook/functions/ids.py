@@ -1,40 +1,58 @@
-"""Distributed row positions and new keys without a single-partition window.
-
-A global ``row_number()`` with no partition moves every row into one task.
-Instead the rows are range-partitioned and sorted on the ordering key, each
-row's index inside its partition is read from ``monotonically_increasing_id``
-(partition id in the upper bits, row index in the lower 33 bits), and the
-per-partition counts -- one row per partition, a proven small bound -- become
-offsets through a broadcast join.  Because the ordering key is unique, the
-result is the exact global rank whatever the partition boundaries are, so a
-retried task reproduces it.
+"""Distributed row positions and new keys without a window over the whole table.
+
+A ``row_number()`` over a whole table (or over one hot group) moves every row
+into one task.  Here the rows are cut into buckets by their *values*: a window
+numbers the rows inside each bucket, and the row count of the earlier buckets
+is added as an offset.  A row's bucket depends on nothing but the row, so the
+count and the numbering agree however Spark splits, merges or retries tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
-
-def global_row_number(df: DataFrame, order_cols: list[str], out_col: str = "position") -> DataFrame:
-    """Add ``out_col`` = 1-based rank of each row by ``order_cols`` (which must be unique together)."""
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(out_col, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-            .drop("_mid", "_pid", "_local", "_offset"))
-
-
-def new_ids(df: DataFrame, order_cols: list[str], base: Column, out_col: str) -> DataFrame:
+# Key values per bucket; the offsets hold one row per bucket.
+BUCKET_WIDTH = 1 << 17
+
+
+def number_rows(df: DataFrame, groups: list[str], buckets: list[Column], order_cols: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col`` = gapless 1-based position (bigint) of each row inside its group.
+
+    Rows of a group are ordered by ``buckets`` first and by ``order_cols``
+    inside a bucket.  The buckets must be deterministic values of the row and
+    should spread a large group.  NULLs count as ordinary values, sorted first.
+    """
+    named = [f"_b{i}" for i in range(len(buckets))]
+    cells = [*groups, *named]
+    tagged = df.withColumns(dict(zip(named, buckets, strict=True)))
+    earlier = Window.partitionBy(*groups).orderBy(*named).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cells)],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cells)])
+    inside = F.row_number().over(Window.partitionBy(*cells).orderBy(*order_cols))
+    return (tagged.withColumn("_in", inside).join(offsets, same)
+            .withColumn(out_col, (F.col("_offset") + F.col("_in")).cast("bigint"))
+            .drop("_in", "_offset", *named, *[f"_k{i}" for i in range(len(cells))]))
+
+
+def global_row_number(df: DataFrame, order_cols: list[str], out_col: str = "position", bucket_by: str | None = None,
+                      bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add ``out_col`` = 1-based rank of each row by ``order_cols`` (unique together).
+
+    ``bucket_by`` names the integer column of ``order_cols`` that is cut into
+    fixed-width ranges (the first one unless named otherwise); columns before it
+    must have few distinct values, since each of their combinations has its own buckets.
+    """
+    at = order_cols.index(bucket_by) if bucket_by else 0
+    buckets = [F.col(c) for c in order_cols[:at]] + [F.floor(F.col(order_cols[at]) / F.lit(bucket_width))]
+    return number_rows(df, [], buckets, order_cols, out_col)
+
+
+def new_ids(df: DataFrame, order_cols: list[str], base: Column, out_col: str, bucket_by: str | None = None) -> DataFrame:
     """New keys ``base + rank`` for each row; ``base`` is usually the current maximum key."""
-    return global_row_number(df, order_cols, "_rank").withColumn(out_col, (base + F.col("_rank")).cast("bigint")).drop("_rank")
-
+    return (global_row_number(df, order_cols, "_rank", bucket_by)
+            .withColumn(out_col, (base + F.col("_rank")).cast("bigint")).drop("_rank"))

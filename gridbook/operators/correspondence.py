@@ -74,7 +74,7 @@ def send_queues(letters: MandateLetters, ord_customers: DataFrame, base_send_id:
         F.lit("account_send").alias("queue"), "template_code", "cust_id", "account_id", "bank_contract_id",
         "language_code", F.col("send_status"))
     rows = cust.unionByName(acct).withColumn("_acct", F.coalesce("account_id", F.lit(-1)))
-    rows = new_ids(rows, ["queue", "bank_contract_id", "_acct"], F.lit(base_send_id), "send_id")
+    rows = new_ids(rows, ["queue", "bank_contract_id", "_acct"], F.lit(base_send_id), "send_id", bucket_by="bank_contract_id")
     return rows.select("queue", "send_id", "template_code", "cust_id", "account_id", "bank_contract_id", "language_code",
                        "send_status", F.lit(None).cast("string").alias("document_key"),
                        F.lit(None).cast(T.DateType()).alias("sent_date"))
