@@ -3,9 +3,9 @@
 One hash per word shingle is enough: the hash range is cut into bins, each
 bin keeps its smallest hash, and an empty bin takes the value of an occupied one, chosen by a
 fixed random order of its own (optimal densification).  Bins are combined to bands; documents that
-share a band fall into one bucket.  In each bucket the document with the smallest id is
-compared with the others, so a bucket of n documents gives n - 1 candidate pairs; later turns
-compare neighbours that are still apart.  Candidates are confirmed on their full shingle sets.
+share a band fall into one bucket.  The document with the smallest id is the centre of its bucket, and
+each document is compared with the centre that it meets most often, so n documents give fewer than n
+candidate pairs; later turns compare neighbours that are still apart.  Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -90,9 +90,9 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of the smallest id of each bucket with its other ids; ``members`` has bucket and id.
+    """One pair (a, b) for each id b that is not alone: a is the smallest id of most of b's buckets.
 
-    The rows are range-partitioned and sorted, so that a large bucket spreads over several
+    ``members`` has bucket and id.  The rows are range-partitioned and sorted, so that a large bucket spreads over several
     partitions.  Each part has a centre of its own; the parts' centres are paired by their bucket.
     """
 
@@ -122,28 +122,31 @@ def star_pairs(members: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([cut, pa.array(a), pa.array(b)], ["bucket", "a", "b"])
 
     ordered = members.select("bucket", "id").repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
-    found = stored(ordered.mapInArrow(stars, "bucket bigint, a bigint, b bigint").distinct(), "stars")
+    found = stored(ordered.mapInArrow(stars, "bucket bigint, a bigint, b bigint").groupBy("bucket", "a", "b").agg(F.count(F.lit(1)).alias("n")), "stars")
     # Centres of the first and last bucket of each partition: two rows a partition, whatever the data.
     ends = found.where(F.col("bucket").isNotNull())
-    joined = ends.join(F.broadcast(ends.groupBy("bucket").agg(F.min("a").alias("low"))), "bucket").where("low < a").select(F.col("low").alias("a"), "b")
-    return found.where(F.col("bucket").isNull()).select("a", "b").unionByName(joined).distinct()
+    joined = ends.join(F.broadcast(ends.groupBy("bucket").agg(F.min("a").alias("low"))), "bucket").where("low < a").select(F.col("low").alias("a"), "b", "n")
+    return (found.where(F.col("bucket").isNull()).select("a", "b", "n").unionByName(joined)
+            .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"))
 
 
-def neighbour_pairs(members: DataFrame, turn: int) -> DataFrame:
+def neighbour_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Distinct pairs (a < b) of rows up to ``NEIGHBOURS`` places apart in a bucket but not in one component.
 
     So all pairs of a bucket with at most one row more than that are there.
-    ``members`` has bucket, id and component.  Each ``turn`` puts the rows of a bucket in another random order.
+    ``members`` has bucket, id, component and n_shingles; sets of too different sizes cannot be ``percent`` per cent
+    similar and are left out.  Each ``turn`` puts the rows of a bucket in another random order.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((0, 3), dtype=np.int64)
+        last = np.empty((0, 4), dtype=np.int64)
         for batch in batches:
-            rows = np.concatenate([last, np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)])])
+            rows = np.concatenate([last, np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)])])
             found = []
             for apart in range(1, NEIGHBOURS + 1):
                 old, new = rows[:-apart], rows[apart:]
-                differ = (old[:, 0] == new[:, 0]) & (old[:, 2] != new[:, 2])
+                alike = 100 * np.minimum(old[:, 3], new[:, 3]) >= percent * np.maximum(old[:, 3], new[:, 3])
+                differ = (old[:, 0] == new[:, 0]) & (old[:, 2] != new[:, 2]) & alike
                 differ[: max(0, len(last) - apart)] = False  # came with the batch before
                 found.append(np.column_stack([old[differ, 1], new[differ, 1]]))
             ids = np.sort(np.concatenate(found), axis=1)
@@ -151,15 +154,13 @@ def neighbour_pairs(members: DataFrame, turn: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
 
     order = ["bucket", "place", "id"]
-    ordered = (members.select("bucket", "id", "component", F.xxhash64(F.lit(turn), "id").alias("place"))
+    ordered = (members.select("bucket", "id", "component", "n_shingles", F.xxhash64(F.lit(turn), "id").alias("place"))
                .repartitionByRange(*order).sortWithinPartitions(*order))
-    return ordered.select("bucket", "id", "component").mapInArrow(pair, "a bigint, b bigint").distinct()
+    return ordered.select("bucket", "id", "component", "n_shingles").mapInArrow(pair, "a bigint, b bigint").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets share at least ``percent`` per cent of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id").dropDuplicates(["id"]), "texts")
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ``texts`` (id, text) whose full shingle sets share at least ``percent`` per cent of their union."""
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").select("a", "b", "text_a", "text_b"))
 
@@ -193,13 +194,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketched = stored(sketches(docs, words), "sketches")
     # Equal sets need no comparison: the smallest id stands for all of them.
     unique = stored(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "sets")
+                    .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")), "sets")
     copies = sketched.where("doc_id is not null").join(unique.select("set_key", "id"), "set_key").where("doc_id <> id")
     links = stored(copies.select(F.col("id").alias("a"), F.col("doc_id").alias("b")), "copies")
     pairs = stored(star_pairs(unique.select("id", F.explode("bands").alias("bucket"))), "pairs")
+    # Every document that shares a bucket is in these pairs, so their texts serve all turns.  The join is a shuffle at
+    # any size, since the ids grow with the documents.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
+    texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id").dropDuplicates(["id"]), "texts")
     tested, turn = pairs, 0
     while True:
-        new = stored(confirmed(pairs, docs, words, percent), "links")
+        new = stored(confirmed(pairs, texts, words, percent), "links")
         links = links.unionByName(new)
         groups = connected_components(links)
         if turn and new.isEmpty():
@@ -208,8 +213,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         # apart are compared with their neighbours in a random order, until that finds no more links.
         turn += 1
         placed = unique.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-        members = placed.select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("bucket"))
-        pairs = stored(neighbour_pairs(members, turn).join(tested, ["a", "b"], "left_anti"), "pairs")
+        members = placed.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", F.explode("bands").alias("bucket"))
+        pairs = stored(neighbour_pairs(members, turn, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.unionByName(pairs)
     found = groups.select(F.col("node").alias("doc_id"), "component")
     return (sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
