@@ -142,17 +142,19 @@ def best_filling(lengths: list[int], left: dict[int, int], room: int) -> list[in
     nodes = 0
 
     def descend(at: int, free: int, chosen: list[int]) -> None:
+        """Extend ``chosen`` by lengths from ``at`` on; each is taken as often as it fits first, so the depth stays small."""
         nonlocal best, least, nodes
         nodes += 1
         if free < least:
-            best, least = chosen[:], free
+            best, least = chosen, free
         at = max(at, bisect_left(lengths, -free, key=neg))
-        # The room left after one more part is wasted at least in so far as the smallest part cannot enter it.
         while at < len(lengths) and least and nodes < SEARCH_NODES:
             size = lengths[at]
-            if chosen.count(size) < left[size]:
-                descend(at, free - size, [*chosen, size])
             at += 1
+            for times in range(min(left[size], free // size), 0, -1):
+                descend(at, free - times * size, [*chosen, *[size] * times])
+                if not least or nodes >= SEARCH_NODES:
+                    break
 
     descend(0, room, [])
     return best

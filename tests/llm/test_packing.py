@@ -68,6 +68,7 @@ def test_patterns_are_complete_and_close_to_the_optimum():
         over += filled(pack_lengths(Counter(sizes), 20), Counter(sizes), 20) - fewest(sizes, 20)
     assert over <= 1
     many = {n: rng.randint(0, 400) for n in range(1, 2049)}
+    filled(pack_lengths({1: 9000, 2000: 3}, 2048), {1: 9000, 2000: 3}, 2048)
     total = sum(n * k for n, k in many.items())
     assert filled(pack_lengths(many, 2048), many, 2048) <= 1.01 * total / 2048 + 1
 
