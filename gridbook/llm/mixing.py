@@ -39,8 +39,8 @@ def with_topics(docs: DataFrame, n_topics: int = TOPICS, sample_rows: int = TOPI
     words = docs.withColumn("_words", _words())
     model = Pipeline(stages=[HashingTF(inputCol="_words", outputCol="_counts", numFeatures=512), Normalizer(inputCol="_counts", outputCol="_unit"),
                              KMeans(featuresCol="_unit", predictionCol="_cluster", k=n_topics, seed=3, maxIter=10)])
-    sample = docs.where(F.length("text") > 0).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = stored(sample, "topic-sample").withColumn("_words", _words()).where(F.size("_words") > 0)
+    picked = docs.where(F.length("text") > 0).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "topic-sample").withColumn("_words", _words()).where(F.size("_words") > 0)
     tokens = F.size("_words").cast("bigint")
     if sample.limit(n_topics + 1).count() <= n_topics:
         return words.select(*docs.columns, tokens.alias("_tokens"), F.lit("0").alias("_topic"))
