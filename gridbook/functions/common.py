@@ -50,21 +50,6 @@ def rtrim(col: Column | str) -> Column:
     return F.rtrim(c)
 
 
-def account_key_cols(prefix: str = "") -> list[Column]:
-    """Account key of an order or account row: utility, retailer, commodity, number right-trimmed."""
-    return [
-        F.col("utility_code").alias(f"{prefix}utility_code"),
-        F.col("esco_code").alias(f"{prefix}esco_code"),
-        F.col("commodity").alias(f"{prefix}commodity"),
-        F.rtrim("account_num").alias(f"{prefix}account_num_key"),
-    ]
-
-
-def has_full_key(prefix: str = "") -> Column:
-    return (F.col(f"{prefix}utility_code").isNotNull() & F.col(f"{prefix}esco_code").isNotNull()
-            & F.col(f"{prefix}commodity").isNotNull() & F.col(f"{prefix}account_num_key").isNotNull())
-
-
 def weekdays_between(start: Column, end: Column) -> Column:
     """Number of Monday-to-Friday days in ``[start, end)``; 0 when ``end <= start``.
 
@@ -103,9 +88,9 @@ def active_settings(market_settings: DataFrame, columns: Iterable[str]) -> DataF
     return bounded_broadcast(s, 10_000)
 
 
-def with_settings(df: DataFrame, market_settings: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Left join each row to its active market settings; no row means every flag is off."""
-    s = active_settings(market_settings, columns)
+def with_settings(df: DataFrame, market_settings: DataFrame, columns: Iterable[str], active_only: bool = True) -> DataFrame:
+    """Left join each row to its market settings (the active ones unless told otherwise); no row means every flag is off."""
+    s = active_settings(market_settings if active_only else market_settings.withColumn("active_flag", F.lit(True)), columns)
     return df.join(s, ["esco_code", "utility_code", "commodity"], "left")
 
 

@@ -450,8 +450,7 @@ def action_correlate(account_actions: DataFrame, accounts: DataFrame, market_set
     at once, so no message needs its account's settings and the lookup side
     holds one row per tracking number.
     """
-    settings = bounded_broadcast(market_settings.where(F.col("active_flag"))
-                                 .select("esco_code", "utility_code", "commodity", "sub_tracking_flag"), 10_000)
+    settings = bounded_broadcast(market_settings.select("esco_code", "utility_code", "commodity", "sub_tracking_flag"), 10_000)
     acct = accounts.select("account_id", "esco_code", "utility_code", "commodity").join(
         settings, ["esco_code", "utility_code", "commodity"], "left")
     resp = (account_actions.where((F.col("status") == "LOADED") & (F.col("file_type") != "TO_UTILITY")
@@ -482,7 +481,7 @@ ACTION_CORRELATE_SQL = """
 WITH acct AS (
   SELECT a.account_id, coalesce(s.sub_tracking_flag, false) AS sub FROM accounts a
   LEFT JOIN market_settings s ON s.esco_code = a.esco_code AND s.utility_code = a.utility_code
-   AND s.commodity = a.commodity AND s.active_flag
+   AND s.commodity = a.commodity
 ), r AS (
   SELECT x.account_action_id, x.account_id, acct.sub,
          CASE WHEN acct.sub THEN x.sub_tracking_num ELSE x.request_tracking_num END AS tracking

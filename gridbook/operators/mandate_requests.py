@@ -11,6 +11,7 @@ aggregates, and new keys continue the table's maximum in request order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +24,6 @@ from gridbook.operators.mandates import active_mandates, mandate_letters, mandat
 from gridbook.session import materialize
 
 BANK_TYPES = ("SEPA_DD", "CARD")
-# Account numbers of the retailer's own collection accounts, which customers may not register.
-BLOCKED_CUSTOMER_ACCOUNTS = (
-    "IT05S0103024801000001003495",
-    "IT14X0103024801000001003305",
-    "IT19C0103024801000000990063",
-    "IT38E0103024801000000990156",
-    "IT03X0103024801000000993512",
-)
 # Amount of the withdrawal that validates a newly authorised bank.
 VALIDATION_AMOUNT = "0.01"
 
@@ -60,15 +53,15 @@ class BankRegistration(NamedTuple):
     new_banks: DataFrame  # bank rows to append, status NEW
 
 
-def bank_register(requests: DataFrame, banks: DataFrame, known_customers: DataFrame | None = None,
+def bank_register(requests: DataFrame, banks: DataFrame, blocked_accounts: Sequence[str],
+                  known_customers: DataFrame | None = None,
                   known_reps: DataFrame | None = None, mandates: DataFrame | None = None,
-                  blocked_accounts: tuple[str, ...] = BLOCKED_CUSTOMER_ACCOUNTS,
                   as_of: dt.datetime = DEFAULT_AS_OF) -> BankRegistration:
     """Register bank accounts of customers or reps.
 
     A request needs a known type, exactly one known owner (customer or rep),
     an account number and a holder name; a named mandate must exist; a
-    customer may not register one of ``blocked_accounts``.  An owner's
+    customer may not register one of ``blocked_accounts`` (the retailer's own).  An owner's
     existing bank with the same number is reused (lowest bank id); otherwise
     the first request per (owner, number) creates a NEW bank and the
     batch's other requests for it reuse that one.  Known owners default to
@@ -141,7 +134,7 @@ class MandateCreate(NamedTuple):
 
 
 def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: DataFrame, banks: DataFrame,
-                   known_customers: DataFrame, contracts: DataFrame | None = None,
+                   known_customers: DataFrame, blocked_accounts: Sequence[str], contracts: DataFrame | None = None,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> MandateCreate:
     """Create or reuse direct-debit mandates.
 
@@ -149,7 +142,7 @@ def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: Data
     the signatory's name and tax number default from the named contact.  A
     request needs a known type, customer and contact, an e-mail, a name, a
     tax number, an account number and holder name, and an account that is
-    not one of the retailer's own.  An active mandate with the request's
+    not one of the retailer's own (``blocked_accounts``).  An active mandate with the request's
     document key is reused.  Otherwise a mandate is created: NEW, or ACTIVE
     and signed when a supply contract (``contracts``: document_key,
     contract_id, signed_date) already carries the key; the start is the
@@ -175,7 +168,7 @@ def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: Data
         (contact_ok & is_blank("signatory_personal_tax_num"), "NO_SIGNATORY_TAX_NUM"),
         (is_blank("bank_account"), "NO_BANK_ACCOUNT"),
         (is_blank("bank_account_name"), "NO_ACCOUNT_NAME"),
-        (F.col("bank_account").isin(*BLOCKED_CUSTOMER_ACCOUNTS), "ACCOUNT_BLOCKED_FOR_CUSTOMERS"),
+        (F.col("bank_account").isin(*blocked_accounts), "ACCOUNT_BLOCKED_FOR_CUSTOMERS"),
     )
     df = df.withColumn("errors", errors).withColumn("document_key", blank_to_null("document_key"))
     reusable = (active_mandates(bank_contract).where(blank_to_null("document_key").isNotNull())
@@ -201,7 +194,7 @@ def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: Data
     created = created.join(existing, ["cust_id", "bank_account"], "left")
     reg = bank_register(created.where(F.col("_bank").isNull()).select(
         F.col("bank_contract_id").alias("request_id"), "cust_id", "bank_type", "bank_account", "bank_account_name",
-        "document_key"), banks, known_customers, as_of=as_of)
+        "document_key"), banks, blocked_accounts, known_customers, as_of=as_of)
     reg_ids = reg.results.select(F.col("request_id").alias("bank_contract_id"), F.col("bank_id").alias("_reg_bank"))
     created = created.join(reg_ids, "bank_contract_id", "left").withColumn("bank_id", F.coalesce("_bank", "_reg_bank"))
     new_mandates = created.select(
@@ -401,7 +394,8 @@ def _upsert(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def mandate_onboarding_run(mandate_requests: DataFrame, signatures: DataFrame, link_requests: DataFrame,
                            contacts: DataFrame, known_customers: DataFrame, bank_contract: DataFrame, banks: DataFrame,
-                           account_bank_contract: DataFrame, contracts: DataFrame | None = None,
+                           account_bank_contract: DataFrame, blocked_accounts: Sequence[str],
+                           contracts: DataFrame | None = None,
                            as_of: dt.datetime = DEFAULT_AS_OF) -> Onboarding:
     """Create mandates and their banks, sign, link accounts, check links and queue letters, in that order.
 
@@ -411,7 +405,7 @@ def mandate_onboarding_run(mandate_requests: DataFrame, signatures: DataFrame, l
     snapshot after each step is checkpointed, so later steps plan and
     recompute from stored rows.
     """
-    created = mandate_create(mandate_requests, contacts, bank_contract, banks, known_customers, contracts, as_of)
+    created = mandate_create(mandate_requests, contacts, bank_contract, banks, known_customers, blocked_accounts, contracts, as_of)
     created = MandateCreate(*[materialize(df) for df in created])
     mandates = bank_contract.unionByName(created.new_mandates.select(*bank_contract.columns))
     banks_after = banks.unionByName(created.new_banks.select(*banks.columns))

@@ -41,12 +41,12 @@ def daily_request_cap(stream: DataFrame, accounts: DataFrame, market_settings: D
     """Outbound requests with at most one per account and calendar day for capped utilities.
 
     The capped flag comes from a stream-static join with the accounts and their
-    settings.  Without ``watermark_delay`` every (account, day) key is kept in
+    settings, whether these are active or not.  Without ``watermark_delay`` every (account, day) key is kept in
     state, so late requests are capped on their own day exactly; with it, state
     older than the delay is dropped and later rows of those days pass through.
     """
     capped = (with_settings(accounts.select("account_id", "esco_code", "utility_code", "commodity"), market_settings,
-                            ["daily_request_cap_flag"])
+                            ["daily_request_cap_flag"], active_only=False)
               .select("account_id", flag("daily_request_cap_flag").alias("capped")))
     reqs = (stream.where((F.col("file_type") == "TO_UTILITY") & F.col("account_id").isNotNull())
             .join(capped, "account_id", "left")

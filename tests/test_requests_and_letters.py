@@ -155,11 +155,11 @@ def test_bank_register_reuse_create_and_reject(spark):
         (2, 1, None, "SEPA_DD", "IT00A2", "Ann"),
         (3, 1, None, "SEPA_DD", "IT00A2", "Ann"),
         (4, 1, 8, "SEPA_DD", "IT00A3", "Ann"),
-        (5, 1, None, "SEPA_DD", MR.BLOCKED_CUSTOMER_ACCOUNTS[0], "Ann"),
-        (6, None, 8, "SEPA_DD", MR.BLOCKED_CUSTOMER_ACCOUNTS[0], "Rep"),
+        (5, 1, None, "SEPA_DD", "IT00OWN", "Ann"),
+        (6, None, 8, "SEPA_DD", "IT00OWN", "Rep"),
         (7, 1, None, "CHEQUE", "IT00A4", " "),
     ], "request_id long, cust_id long, csr_id long, bank_type string, bank_account string, bank_account_name string")
-    out = MR.bank_register(reqs, banks)
+    out = MR.bank_register(reqs, banks, ["IT00OWN"])
     got = {r.request_id: (r.outcome, r.bank_id, list(r.errors)) for r in out.results.collect()}
     assert got[1] == ("REUSED", 5, [])
     assert got[2] == ("CREATED", 7, []) and got[3] == ("CREATED", 7, [])
@@ -265,7 +265,7 @@ def test_mandate_create_reuse_defaults_and_banks(spark):
         (4, 2, "SEPA_DD", "IT00B3", "Bo", 71, "bo@x.example", "DK4", None),          # contact has no tax number
         (5, 3, "SEPA_DD", "IT00C1", "Cy", 99, " ", None, None),                      # unknown customer and contact
     ], cols)
-    out = MR.mandate_create(reqs, contacts, mandates, banks, custs, as_of=AS_OF)
+    out = MR.mandate_create(reqs, contacts, mandates, banks, custs, ["IT00OWN"], as_of=AS_OF)
     res = {r.request_id: (r.outcome, r.bank_contract_id, r.bank_id, list(r.errors)) for r in out.results.collect()}
     assert res[1] == ("REUSED", 10, 5, [])
     assert res[2] == ("CREATED", 12, 5, [])
