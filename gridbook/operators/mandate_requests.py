@@ -235,20 +235,20 @@ def mandate_sign(signatures: DataFrame, bank_contract: DataFrame) -> MandateSign
 
     The document key selects the mandate (the lowest id when several carry
     it).  A signature needs a key, a date and a known mandate that is not yet
-    signed and is PENDING or NEEDS_REVIEW; the first signature per mandate
+    signed and is PENDING or NEEDS_REVIEW; the first dated signature per mandate
     signs it and sets it ACTIVE, later ones find it signed.
     """
     by_key = (bank_contract.where(blank_to_null("document_key").isNotNull()).groupBy("document_key")
               .agg(F.min_by(F.struct("bank_contract_id", "signed_date", "status"), "bank_contract_id").alias("m")))
     df = signatures.withColumn("document_key", blank_to_null("document_key")).join(by_key, "document_key", "left")
-    first = (df.where(F.col("m").isNotNull()).groupBy(F.col("m.bank_contract_id").alias("_mid"))
+    first = (df.where(F.col("m").isNotNull() & F.col("signed_date").isNotNull()).groupBy(F.col("m.bank_contract_id").alias("_mid"))
              .agg(F.min("signature_id").alias("_first")))
     df = df.join(first, F.col("m.bank_contract_id") == F.col("_mid"), "left")
     found = F.col("m").isNotNull()
     errors = error_list(
         (F.col("document_key").isNull(), "NO_DOCUMENT_KEY"),
         (F.col("document_key").isNotNull() & ~found, "UNKNOWN_DOCUMENT_KEY"),
-        (found & (F.col("m.signed_date").isNotNull() | (F.col("signature_id") != F.col("_first"))), "ALREADY_SIGNED"),
+        (found & (F.col("m.signed_date").isNotNull() | (F.col("signature_id") > F.col("_first"))), "ALREADY_SIGNED"),
         (found & F.col("m.signed_date").isNull() & ~F.coalesce(F.col("m.status").isin("PENDING", "NEEDS_REVIEW"), F.lit(False)),
          "NOT_PENDING"),
         (F.col("signed_date").isNull(), "NO_SIGNED_DATE"),
