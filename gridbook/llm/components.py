@@ -46,3 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(moved.where(F.col("low") != F.col("high")).select(
             F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct(), "edges")
     return labels
+
+
+def with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels``, a result of ``connected_components``, after more ``links`` (a, b) have joined some of the components."""
+    ends = _follow(_follow(links.select("a", "b"), "a", labels).drop("moved"), "b", labels).drop("moved")
+    joined = connected_components(ends)
+    return stored(_follow(labels, "component", joined).drop("moved").unionByName(joined), "labels")

@@ -6,6 +6,10 @@ fixed random order of its own (optimal densification).  Bins are combined to ban
 share a band fall into one bucket.  The document with the smallest id is the centre of its bucket, and
 each document is compared with the centre that it meets most often, so n documents give fewer than n
 candidate pairs; later turns compare neighbours that are still apart.  Candidates are confirmed on their full shingle sets.
+
+A very common passage fills a bucket with documents that are otherwise unlike.  So each document also
+carries a parity sketch: two sets differ in at least as many shingles as their sketches differ in bits, which
+rules such pairs out for certain before any text is read.
 """
 
 from __future__ import annotations
@@ -18,13 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbook.llm.components import connected_components
+from gridbook.llm.components import connected_components, with_links
 from gridbook.llm.tables import as_bytes, read
 from gridbook.session import stored
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 NEIGHBOURS = 8
+PARITY_BITS = 512
 _rng = np.random.default_rng(20_250_109)
 # For each bin, the order in which it looks for an occupied one.
 _ORDER = np.argsort(_rng.random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.int32)
@@ -71,22 +76,31 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _mixed(bands + np.arange(BANDS, dtype=np.uint64) * _GOLDEN).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITY_BITS`` cells, set if an odd number of shingles falls into it, in 64-bit words."""
+    cells = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (128-bit hash of the set, NULL if it is empty) and bands of each row of ``docs``."""
+    """doc_id, n_shingles, set_key (128-bit hash of the set), bands and parity of each row of ``docs``; an empty set has only its size."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, parity = [], [], [], []
             for text in as_bytes(batch.column(1)):
                 found = shingle_set(text, words)
                 sizes.append(len(found))
                 keys.append(xxhash.xxh3_128_digest(found) if len(found) else None)
                 bands.append(band_keys(found) if len(found) else None)
+                parity.append(parity_sketch(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands", "parity"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        sketch, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, parity array<bigint>")
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
@@ -134,29 +148,36 @@ def neighbour_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Distinct pairs (a < b) of rows up to ``NEIGHBOURS`` places apart in a bucket but not in one component.
 
     So all pairs of a bucket with at most one row more than that are there.
-    ``members`` has bucket, id, component and n_shingles; sets of too different sizes cannot be ``percent`` per cent
-    similar and are left out.  Each ``turn`` puts the rows of a bucket in another random order.
+    ``members`` has bucket, id, component, n_shingles and parity; pairs whose sizes or parity sketches show that they cannot
+    be ``percent`` per cent similar are left out.  Each ``turn`` puts the rows of a bucket in another random order.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((0, 4), dtype=np.int64)
+        words = PARITY_BITS // 64
+        last = np.empty((0, 4 + words), dtype=np.int64)
         for batch in batches:
-            rows = np.concatenate([last, np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)])])
+            parity = batch.column(4).flatten().to_numpy(zero_copy_only=False).reshape(-1, words)
+            rows = np.concatenate([last, np.column_stack([*(batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)), parity])])
             found = []
             for apart in range(1, NEIGHBOURS + 1):
                 old, new = rows[:-apart], rows[apart:]
                 alike = 100 * np.minimum(old[:, 3], new[:, 3]) >= percent * np.maximum(old[:, 3], new[:, 3])
                 differ = (old[:, 0] == new[:, 0]) & (old[:, 2] != new[:, 2]) & alike
                 differ[: max(0, len(last) - apart)] = False  # came with the batch before
-                found.append(np.column_stack([old[differ, 1], new[differ, 1]]))
+                old, new = old[differ], new[differ]
+                # Sets of a and b shingles that are p per cent similar differ in at most (a + b) * (100 - p) / (100 + p).
+                apart_bits = np.bitwise_count((old[:, 4:] ^ new[:, 4:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+                near = apart_bits * (100 + percent) <= (old[:, 3] + new[:, 3]) * (100 - percent)
+                found.append(np.column_stack([old[near, 1], new[near, 1]]))
             ids = np.sort(np.concatenate(found), axis=1)
             last = rows[-NEIGHBOURS:]
             yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
 
     order = ["bucket", "place", "id"]
-    ordered = (members.select("bucket", "id", "component", "n_shingles", F.xxhash64(F.lit(turn), "id").alias("place"))
+    columns = ["bucket", "id", "component", "n_shingles", "parity"]
+    ordered = (members.select(*columns, F.xxhash64(F.lit(turn), "id").alias("place"))
                .repartitionByRange(*order).sortWithinPartitions(*order))
-    return ordered.select("bucket", "id", "component", "n_shingles").mapInArrow(pair, "a bigint, b bigint").distinct()
+    return ordered.select(*columns).mapInArrow(pair, "a bigint, b bigint").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -194,7 +215,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketched = stored(sketches(docs, words), "sketches")
     # Equal sets need no comparison: the smallest id stands for all of them.
     unique = stored(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")), "sets")
+                    .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "n_shingles", "parity"))), "sets")
     copies = sketched.where("doc_id is not null").join(unique.select("set_key", "id"), "set_key").where("doc_id <> id")
     links = stored(copies.select(F.col("id").alias("a"), F.col("doc_id").alias("b")), "copies")
     pairs = stored(star_pairs(unique.select("id", F.explode("bands").alias("bucket"))), "pairs")
@@ -202,19 +223,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # any size, since the ids grow with the documents.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id").dropDuplicates(["id"]), "texts")
+    sharing = stored(unique.join(wanted, "id").select("id", "n_shingles", "parity", "bands"), "sharing")
+    groups = connected_components(links.unionByName(stored(confirmed(pairs, texts, words, percent), "links")))
     tested, turn = pairs, 0
     while True:
-        new = stored(confirmed(pairs, texts, words, percent), "links")
-        links = links.unionByName(new)
-        groups = connected_components(links)
-        if turn and new.isEmpty():
-            break
         # A document may be near to others of its buckets though not to their centre.  So those that are still
         # apart are compared with their neighbours in a random order, until that finds no more links.
         turn += 1
-        placed = unique.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-        members = placed.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", F.explode("bands").alias("bucket"))
+        placed = sharing.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+        members = placed.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "parity", F.explode("bands").alias("bucket"))
         pairs = stored(neighbour_pairs(members, turn, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
+        new = stored(confirmed(pairs, texts, words, percent), "links")
+        if new.isEmpty():
+            break
+        groups = with_links(groups, new)
         tested = tested.unionByName(pairs)
     found = groups.select(F.col("node").alias("doc_id"), "component")
     return (sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from gridbook.llm import minhash
 from gridbook.llm.minhash import group_documents, near_duplicates, without_near_duplicates
 from tests.llm.conftest import texts_of
 
@@ -61,3 +64,12 @@ def test_odd_rows(spark):
     kept = without_near_duplicates(df)
     assert kept.columns == df.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 3, 7, 8, 9, 11]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_parity_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for size in (1, 20, 400, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.r_[a[size // 5:], rng.integers(0, 1 << 63, size // 4, dtype=np.uint64)])
+        bits = np.bitwise_count((minhash.parity_sketch(a) ^ minhash.parity_sketch(b)).view(np.uint64)).sum()
+        assert bits <= len(np.setxor1d(a, b))
