@@ -252,45 +252,56 @@ LIVE_STATUSES = ("ACTIVE", "ENROLL_SENT", "SENT_ESCO", "RESENT_ESCO")
 CANCELLED_STATUSES = ("CANCELLED", "CANCELLED_NO_INVOICE", "CANCEL_REJECTED", "CANCELLED_ENROLL_REJECTED_NOT_FIRST_IN")
 
 
-def account_candidates(ord_accounts: DataFrame, accounts: DataFrame, ord_contacts: DataFrame | None = None,
-                       bank_contract: DataFrame | None = None) -> DataFrame:
-    """Ready orders enriched with the existing account, signatory contact and mandate before disposition.
+class PartyTables(NamedTuple):
+    """Tables that tell who buys, signs and pays for an order."""
+
+    ord_customers: DataFrame
+    ord_contacts: DataFrame
+    contracts: DataFrame
+    bank_contract: DataFrame
+
+
+def account_candidates(ord_accounts: DataFrame, accounts: DataFrame, parties: PartyTables | None = None) -> DataFrame:
+    """Ready orders enriched with the existing account, customer, signatory contact and mandate before disposition.
 
     The existing account is found by account id, else by account key.  The
-    signatory is the highest contact id of the order customer whose name
-    equals the order's bank account holder; the mandate is the customer's
+    customer is the account's, else the one the order customer was promoted to.
+    The signatory is the contact that the order's supply contract names, else the
+    order customer's newest addressee (WL) contact; the mandate is the customer's
     lowest active or pending mandate on the same bank account.  Without
-    contacts or mandates those checks are skipped (``checked`` is false).
+    ``parties`` those columns are NULL and not checked (``checked`` is false).
     """
     o = distinct_orders(ord_accounts).where(F.col("status") == "SEND_ESCO")
     m = _match_account(o, accounts)
     acct = accounts.select(F.col("account_id").alias("match_account_id"), F.col("status").alias("account_status"),
                            "green_rate_code", "cancel_date", F.col("cust_id").alias("account_cust_id"))
     m = m.join(acct, "match_account_id", "left")
-    checked = ord_contacts is not None and bank_contract is not None
-    if checked:
-        names = (ord_contacts.select("ord_cust_id", "ord_contact_id",
-                                     F.lower(F.trim(F.concat_ws(" ", "first_name", "last_name"))).alias("_name"))
-                 .groupBy("ord_cust_id", "_name").agg(F.max("ord_contact_id").alias("signatory_ord_contact_id")))
-        m = m.withColumn("_name", F.lower(F.trim("bank_account_name"))).join(names, ["ord_cust_id", "_name"], "left")
-        mandates = (bank_contract.where(F.col("status").isin("ACTIVE", "PENDING"))
+    if parties:
+        buyers = parties.ord_customers.select("ord_cust_id", F.col("cust_id").alias("_buyer"))
+        addressees = (parties.ord_contacts.where(F.col("contact_type") == "WL").groupBy("ord_cust_id")
+                      .agg(F.max("ord_contact_id").alias("_addressee")))
+        signers = parties.contracts.select("contract_id", F.col("signatory_ord_contact_id").alias("_signer"))
+        mandates = (parties.bank_contract.where(F.col("status").isin("ACTIVE", "PENDING"))
                     .groupBy("cust_id", "bank_account").agg(F.min("bank_contract_id").alias("bank_contract_id")))
-        m = m.join(mandates.withColumnRenamed("cust_id", "account_cust_id"), ["account_cust_id", "bank_account"], "left")
+        m = (m.join(buyers, "ord_cust_id", "left").join(addressees, "ord_cust_id", "left").join(signers, "contract_id", "left")
+             .withColumn("cust_id", F.coalesce("account_cust_id", "_buyer"))
+             .withColumn("signatory_ord_contact_id", F.coalesce("_signer", "_addressee"))
+             .join(mandates, ["cust_id", "bank_account"], "left"))
     else:
-        m = (m.withColumn("signatory_ord_contact_id", F.lit(None).cast("bigint"))
-             .withColumn("bank_contract_id", F.lit(None).cast("bigint")))
+        m = m.withColumn("cust_id", F.col("account_cust_id")).withColumns(
+            {c: F.lit(None).cast("bigint") for c in ("signatory_ord_contact_id", "bank_contract_id")})
     tax = F.coalesce("tax_rate", F.lit(0).cast("decimal(18,6)"))
-    return m.select("ord_account_id", "ord_cust_id", "match_account_id", "account_status", "green_rate_code", "cancel_date",
+    return m.select("ord_account_id", "ord_cust_id", "cust_id", "match_account_id", "account_status", "green_rate_code", "cancel_date",
                     "sale_type", "hold_type", "signup_date", F.to_date("verif_ts").alias("verif_date"), "csr_id",
                     "contract_id", "same_call_green_upgrade_flag", "tax_district", tax.alias("tax_rate"),
-                    "signatory_ord_contact_id", "bank_contract_id", "bank_type", "utility_code", "esco_code", "commodity",
-                    "account_num_key", F.lit(checked).alias("checked"))
+                    "signatory_ord_contact_id", "bank_contract_id", "bank_type", "bank_account", "bank_account_name", "utility_code",
+                    "esco_code", "commodity", "facility", "meter_num", "account_num_key", F.lit(parties is not None).alias("checked"))
 
 
 def account_disposition(candidates: DataFrame) -> DataFrame:
     """Classify each ready order as create, resubmit, upgrade, retain, winback, resell, duplicate or review.
 
-    First match wins: missing signatory or mandate -> review; no account ->
+    First match wins: unknown customer or signatory -> review; no account ->
     create (review for an upgrade); ENROLL_REJECTED -> resubmit (review for
     an upgrade); live and upgrade -> upgrade (review when already green);
     ACTIVE and retention -> retain; other live -> duplicate; cancelled and
@@ -304,8 +315,8 @@ def account_disposition(candidates: DataFrame) -> DataFrame:
     live = F.coalesce(st.isin(*LIVE_STATUSES), F.lit(False))
     cancelled = F.coalesce(st.isin(*CANCELLED_STATUSES), F.lit(False))
     errors = F.array_compact(F.array(
-        F.when(F.col("checked") & F.col("signatory_ord_contact_id").isNull(), F.lit("NO_SIGNATORY")),
-        F.when(F.col("checked") & F.col("bank_type").isNotNull() & F.col("bank_contract_id").isNull(), F.lit("NO_MANDATE"))))
+        F.when(F.col("checked") & F.col("cust_id").isNull(), F.lit("NO_CUSTOMER")),
+        F.when(F.col("checked") & F.col("signatory_ord_contact_id").isNull(), F.lit("NO_SIGNATORY"))))
     outcome = (F.when(F.size(errors) > 0, F.lit("REVIEW"))
                .when(F.col("match_account_id").isNull(), F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("CREATE")))
                .when(st == "ENROLL_REJECTED", F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("RESUBMIT")))
@@ -392,13 +403,18 @@ class AccountPromotion(NamedTuple):
     orders: DataFrame    # one row per ready order: outcome, account, next statuses
     accounts: DataFrame  # account snapshot after the run
     links: DataFrame     # new mandate links of created accounts
+    mandates: DataFrame  # mandates to request: one for each customer and bank account that has none
 
 
-def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, ord_contacts: DataFrame, bank_contract: DataFrame,
+def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, parties: PartyTables,
                           as_of: dt.datetime = DEFAULT_AS_OF) -> AccountPromotion:
-    """Disposition of every ready order, then create, resubmit, upgrade or revive its account."""
-    disp = account_disposition(account_candidates(ord_accounts, accounts, ord_contacts, bank_contract))
-    cand = account_candidates(ord_accounts, accounts, ord_contacts, bank_contract)
+    """Disposition of every ready order, then create, resubmit, upgrade or revive its account.
+
+    The newest order of an account decides its status and verification date.  A revived account takes
+    the order's green rate, so a plain sale ends an old one; an upgrade adds one and asks for a rate change.
+    """
+    cand = account_candidates(ord_accounts, accounts, parties)
+    disp = account_disposition(cand)
     creates = cand.join(disp.where(F.col("outcome") == "CREATE").select("ord_account_id"), "ord_account_id", "left_semi")
     first = creates.groupBy(*KEY).agg(F.min("ord_account_id").alias("_first"))
     base = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0)).alias("_base"))
@@ -411,7 +427,9 @@ def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, ord_cont
         F.col("account_num_key").alias("account_num"),
         F.concat(F.col("new_account_id").cast("string"), F.lit("00000")).alias("esco_account_num"),
         F.when(F.col("hold_type").isNotNull(), F.lit("HOLD")).otherwise(F.lit("SENT_ESCO")).alias("status"),
-        "verif_date", as_of_ts(as_of).alias("updated_ts"), "bank_contract_id", "ord_account_id")
+        "verif_date", as_of_ts(as_of).alias("updated_ts"), "cust_id", "facility", "meter_num",
+        F.when(F.col("sale_type") == "GREEN_NEW", default_green_rate(F.col("commodity"))).alias("green_rate_code"),
+        F.lit(False).alias("need_rate_change_flag"), F.lit(False).alias("force_history_flag"), "bank_contract_id", "ord_account_id")
     outcome = disp.join(new.select("ord_account_id", "new_account_id", "created_for"), "ord_account_id", "left")
     status = (F.when((F.col("outcome") == "CREATE") & F.col("new_account_id").isNull(), F.lit("DUPLICATE_NEW"))
               .otherwise(F.col("new_order_status")))
@@ -422,15 +440,31 @@ def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, ord_cont
         "ord_account_id", "outcome", F.coalesce("match_account_id", "created_for").alias("account_id"),
         F.coalesce(created_status, F.col("new_account_status")).alias("new_account_status"),
         status.alias("new_order_status"), "errors")
-    changes = (disp.where(F.col("new_account_status").isNotNull())
-               .groupBy("match_account_id").agg(F.max_by("new_account_status", "ord_account_id").alias("_new_status")))
-    updated = (accounts.join(changes.withColumnRenamed("match_account_id", "account_id"), "account_id", "left")
-               .withColumn("status", F.coalesce("_new_status", "status")).drop("_new_status"))
+    upgrade = F.col("outcome") == "UPGRADE"
+    changes = (disp.where(F.col("outcome").isin("RESUBMIT", "UPGRADE", "RETAIN", "WINBACK", "RESELL"))
+               .groupBy(F.col("match_account_id").alias("account_id"))
+               .agg(F.max_by(F.struct("new_account_status", "verif_date", "outcome"), F.when(~upgrade, F.col("ord_account_id"))).alias("_new"),
+                    F.max(upgrade).alias("_upgraded")))
+    upgraded = F.coalesce("_upgraded", F.lit(False))
+    revived = F.col("_new.new_account_status").isNotNull() & (F.col("_new.outcome") != "RESUBMIT")
+    updated = accounts.join(changes, "account_id", "left").withColumns({
+        "green_rate_code": F.when(upgraded, default_green_rate(F.col("commodity"))).when(revived, F.lit(None)).otherwise(F.col("green_rate_code")),
+        "need_rate_change_flag": upgraded | F.col("need_rate_change_flag"),
+        "status": F.coalesce("_new.new_account_status", "status"),
+        "verif_date": F.coalesce("_new.verif_date", "verif_date"),
+        "updated_ts": F.when(F.col("_upgraded").isNotNull(), as_of_ts(as_of)).otherwise(F.col("updated_ts")),
+    }).select(*accounts.columns)
     snapshot = updated.unionByName(new_accounts.drop("bank_contract_id", "ord_account_id"), allowMissingColumns=True)
     links = new_accounts.where(F.col("bank_contract_id").isNotNull()).select(
         "account_id", "bank_contract_id", F.to_date(as_of_ts(as_of)).alias("start_date"),
         F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("active_flag"))
-    return AccountPromotion(orders, snapshot, links)
+    served = disp.where(F.col("outcome").isin("CREATE", "RESUBMIT", "RETAIN", "WINBACK", "RESELL")).select("ord_account_id")
+    wanted = ["ord_account_id", "signatory_ord_contact_id", "bank_type", "bank_account_name", "contract_id"]
+    mandates = (cand.where(F.col("bank_contract_id").isNull() & F.col("bank_type").isNotNull() & ~is_blank("bank_account"))
+                .join(served, "ord_account_id", "left_semi")
+                .groupBy("cust_id", "bank_account").agg(F.min_by(F.struct(*wanted), "ord_account_id").alias("o"))
+                .select("cust_id", "bank_account", "o.*"))
+    return AccountPromotion(orders, snapshot, links, mandates)
 
 
 class CustomerPromotion(NamedTuple):

@@ -8,6 +8,10 @@ from gridbook.operators import promotion as P
 from gridbook.sources import Tables
 
 
+def _parties(t: Tables) -> P.PartyTables:
+    return P.PartyTables(t.ord_customers, t.ord_contacts, t.contracts, t.bank_contract)
+
+
 def cust_promote(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Order customers to insert as new customers or link to existing or new ones."""
     t = Tables(spark, snapshot_dir)
@@ -49,13 +53,13 @@ def account_resubmit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def account_candidates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Ready orders enriched for disposition."""
     t = Tables(spark, snapshot_dir)
-    return P.account_candidates(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract)
+    return P.account_candidates(t.ord_accounts, t.accounts, _parties(t))
 
 
 def account_disposition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Disposition of every ready order."""
     t = Tables(spark, snapshot_dir)
-    return P.account_disposition(P.account_candidates(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract))
+    return P.account_disposition(P.account_candidates(t.ord_accounts, t.accounts, _parties(t)))
 
 
 def account_green_upgrade(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -73,17 +77,18 @@ def account_reactivate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def account_promotion_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Outcome, account and next statuses of every ready order."""
     t = Tables(spark, snapshot_dir)
-    return P.account_promotion_run(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract).orders
+    return P.account_promotion_run(t.ord_accounts, t.accounts, _parties(t)).orders
 
 
 def write_account_promotion_run(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
-    """Write the order outcomes, the account snapshot after the run and the new mandate links."""
+    """Write the order outcomes, the account snapshot after the run, the new mandate links and the mandates to request."""
     t = Tables(spark, snapshot_dir)
-    r = P.account_promotion_run(t.ord_accounts, t.accounts, t.ord_contacts, t.bank_contract)
+    r = P.account_promotion_run(t.ord_accounts, t.accounts, _parties(t))
     out = out_dir.rstrip("/")
     r.orders.write.mode("overwrite").parquet(f"{out}/order_outcomes.parquet")
     r.accounts.write.mode("overwrite").parquet(f"{out}/accounts.parquet")
     r.links.write.mode("append").parquet(f"{out}/account_bank_contract_new.parquet")
+    r.mandates.write.mode("append").parquet(f"{out}/mandate_requests.parquet")
 
 
 def customer_promotion_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
