@@ -278,18 +278,20 @@ def mandate_apply_results(results: DataFrame, bank_contract: DataFrame, banks: D
 
     The mandate must exist, be active with a bank, and have no key.  An
     answer with a key and no error stores it on the mandate and its bank;
-    otherwise the error text is stored on the mandate.  Only the first
-    answer per mandate counts; later ones find the key set.  A NEW bank that
+    otherwise the error text is stored on the mandate, until a later answer
+    brings a key.  Answers after the first accepted key find it set.  A NEW bank that
     then has both keys gets a validation withdrawal and becomes ACTIVE.
     """
     res = _ensure(results, {"bank_account_key": "string", "bank_authorization_key": "string", "error_message": "string"})
     m = bank_contract.select("bank_contract_id", F.struct("status", "end_date", "bank_id", "bank_authorization_key").alias("m"))
     df = res.join(m, "bank_contract_id", "left")
-    first = df.groupBy("bank_contract_id").agg(F.min("result_id").alias("_first"))
-    df = df.join(first, "bank_contract_id", "left")
     known = F.col("m").isNotNull()
     active = (F.col("m.status") == "ACTIVE") & F.col("m.end_date").isNull()
-    has_key = F.col("m.bank_authorization_key").isNotNull() | (F.col("result_id") != F.col("_first"))
+    answered = is_blank("error_message") & ~is_blank("bank_authorization_key")
+    usable = active & F.col("m.bank_id").isNotNull() & F.col("m.bank_authorization_key").isNull() & answered
+    first = df.where(usable).groupBy("bank_contract_id").agg(F.min("result_id").alias("_first"))
+    df = df.join(first, "bank_contract_id", "left")
+    has_key = F.col("m.bank_authorization_key").isNotNull() | F.coalesce(F.col("result_id") > F.col("_first"), F.lit(False))
     errors = error_list(
         (~known, "UNKNOWN_MANDATE"),
         (known & ~F.coalesce(active, F.lit(False)), "MANDATE_NOT_ACTIVE"),
@@ -306,9 +308,10 @@ def mandate_apply_results(results: DataFrame, bank_contract: DataFrame, banks: D
     outcomes = df.select("result_id", "bank_contract_id",
                          F.when(authorised, F.lit("AUTHORISED")).when(store_error, F.lit("ERROR_STORED"))
                          .otherwise(F.lit("REJECTED")).alias("outcome"), "errors")
-    mandates = df.where(authorised | store_error).select(
-        "bank_contract_id", F.when(authorised, F.col("bank_authorization_key")).alias("bank_authorization_key"),
-        F.when(~authorised, F.nullif(provider_error, F.lit(""))).alias("error"))
+    last = F.max_by(F.struct(F.when(authorised, F.col("bank_authorization_key")).alias("bank_authorization_key"),
+                             F.when(~authorised, F.nullif(provider_error, F.lit(""))).alias("error")), "result_id")
+    mandates = (df.where(authorised | store_error).groupBy("bank_contract_id").agg(last.alias("last"))
+                .select("bank_contract_id", "last.bank_authorization_key", "last.error"))
     b = banks.select("bank_id", F.col("status").alias("bank_status"), F.col("bank_account_key").alias("_old_account_key"))
     ok = (df.where(authorised).select(F.col("m.bank_id").alias("bank_id"), "bank_contract_id", "bank_account_key",
                                       "bank_authorization_key")
@@ -336,7 +339,7 @@ def mandate_link_requests(link_requests: DataFrame, account_bank_contract: DataF
     """Link accounts to mandates (request_id, account_id, bank_contract_id).
 
     The mandate must exist and not be INACTIVE or ended; one request per
-    account counts (the first).  The account's open link to another mandate
+    account counts (the first whose mandate can be linked).  The account's open link to another mandate
     is closed the day before and a new open link starts on the run day;
     an open link to the same mandate is left alone.
     """
@@ -344,12 +347,14 @@ def mandate_link_requests(link_requests: DataFrame, account_bank_contract: DataF
     open_links = (account_bank_contract.where(F.col("end_date").isNull()).groupBy("account_id")
                   .agg(F.max_by(F.struct("account_bank_contract_id", "bank_contract_id", "start_date"),
                                 "account_bank_contract_id").alias("open")))
-    first = link_requests.groupBy("account_id").agg(F.min("request_id").alias("_first"))
-    df = link_requests.join(m, "bank_contract_id", "left").join(open_links, "account_id", "left").join(first, "account_id")
+    df = link_requests.join(m, "bank_contract_id", "left").join(open_links, "account_id", "left")
+    usable = F.col("m").isNotNull() & F.coalesce(F.col("m.status") != "INACTIVE", F.lit(True)) & F.col("m.end_date").isNull()
+    first = df.where(usable).groupBy("account_id").agg(F.min("request_id").alias("_first"))
+    df = df.join(first, "account_id", "left")
     errors = error_list(
         (F.col("m").isNull(), "UNKNOWN_MANDATE"),
         (F.col("m").isNotNull() & ((F.col("m.status") == "INACTIVE") | F.col("m.end_date").isNotNull()), "MANDATE_ENDED"),
-        (F.col("request_id") != F.col("_first"), "ACCOUNT_ALREADY_REQUESTED"),
+        (F.coalesce(F.col("request_id") > F.col("_first"), F.lit(False)), "ACCOUNT_ALREADY_REQUESTED"),
     )
     df = df.withColumn("errors", errors)
     ok = F.size("errors") == 0

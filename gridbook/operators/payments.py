@@ -317,8 +317,8 @@ def payment_post(requests: DataFrame, known_customers: DataFrame, payment_lines:
 
     ``requests`` has request_id, cust_id, payment_type, amount, tran_num,
     payment_ts, settlement_date, inserted_by.  Every request needs a known
-    customer and type, a positive amount and a transaction number no existing
-    payment and no earlier request uses.  Internal bank transactions need an
+    customer and type, a positive amount and a transaction number that no existing
+    payment and no earlier accepted request uses.  Internal bank transactions need an
     active mandate and, unless entered by SYSTEM, may not exceed the
     customer's overdue balance; they post a NEW payment and a pre-approved
     withdrawal.  Bank and card payments need a number and a date and post as
@@ -326,29 +326,36 @@ def payment_post(requests: DataFrame, known_customers: DataFrame, payment_lines:
     at the run time when no date is given.
     """
     ts = as_of_ts(as_of)
-    used = payment_lines.where(F.col("tran_num").isNotNull()).select("tran_num").distinct().withColumn("_used", F.lit(True))
+    # Looked up by number, then joined by request, so that requests without a number spread over all tasks.
+    numbered = requests.where(F.col("tran_num").isNotNull()).select("request_id", "tran_num")
+    used = numbered.join(payment_lines.select("tran_num"), "tran_num", "left_semi").select("request_id", F.lit(True).alias("_used"))
     mandate = (active_mandates(bank_contract).groupBy("cust_id")
                .agg(F.min(F.struct("bank_contract_id", "bank_id")).alias("_m")))
     balance = overdue_balance(account_invoice, payment_lines, as_of)
     custs = known_customers.select("cust_id").distinct().withColumn("_known", F.lit(True))
-    first_use = Window.partitionBy("tran_num").orderBy("request_id")
-    df = (requests.join(custs, "cust_id", "left").join(used, "tran_num", "left")
-          .join(mandate, "cust_id", "left").join(balance, "cust_id", "left")
-          .withColumn("_dup", F.when(F.col("tran_num").isNotNull(), F.row_number().over(first_use) > 1)))
+    df = (requests.join(custs, "cust_id", "left").join(used, "request_id", "left")
+          .join(mandate, "cust_id", "left").join(balance, "cust_id", "left"))
     t = F.col("payment_type")
     internal = t == "INTERNAL_BANK_TRANSACTION"
     bank_or_card = t.isin("CUSTOMER_BANK_TRANSACTION", "CREDIT_CARD")
-    errors = error_list(
-        (F.col("_known").isNull(), "UNKNOWN_CUSTOMER"),
-        (~t.isin(*PAYMENT_TYPES) | t.isNull(), "UNKNOWN_PAYMENT_TYPE"),
-        (F.col("amount").isNull() | (F.col("amount") <= 0), "AMOUNT_NOT_POSITIVE"),
-        (F.col("_used").isNotNull() | F.col("_dup"), "TRAN_NUM_USED"),
-        (internal & F.col("_m").isNull(), "NO_ACTIVE_MANDATE"),
-        (internal & (F.coalesce("inserted_by", F.lit("")) != "SYSTEM")
-         & (F.col("amount") > F.coalesce("balance", F.lit(0))), "EXCEEDS_OVERDUE_BALANCE"),
-        (bank_or_card & (F.col("tran_num").isNull() | F.col("payment_ts").isNull()), "MISSING_TRAN_NUM_OR_DATE"),
-    )
-    results = df.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0).withColumn(
+
+    def errors(taken: Column) -> Column:
+        return error_list(
+            (F.col("_known").isNull(), "UNKNOWN_CUSTOMER"),
+            (~t.isin(*PAYMENT_TYPES) | t.isNull(), "UNKNOWN_PAYMENT_TYPE"),
+            (F.col("amount").isNull() | (F.col("amount") <= 0), "AMOUNT_NOT_POSITIVE"),
+            (F.col("_used").isNotNull() | taken, "TRAN_NUM_USED"),
+            (internal & F.col("_m").isNull(), "NO_ACTIVE_MANDATE"),
+            (internal & (F.coalesce("inserted_by", F.lit("")) != "SYSTEM")
+             & (F.col("amount") > F.coalesce("balance", F.lit(0))), "EXCEEDS_OVERDUE_BALANCE"),
+            (bank_or_card & (F.col("tran_num").isNull() | F.col("payment_ts").isNull()), "MISSING_TRAN_NUM_OR_DATE"),
+        )
+
+    valid = df.where((F.size(errors(F.lit(False))) == 0) & F.col("tran_num").isNotNull()).select("request_id", "tran_num")
+    first = valid.groupBy("tran_num").agg(F.min("request_id").alias("_first"))
+    later = numbered.join(first, "tran_num").where("request_id > _first").select("request_id", F.lit(True).alias("_later"))
+    df = df.join(later, "request_id", "left")
+    results = df.withColumn("errors", errors(F.col("_later").isNotNull())).withColumn("accepted", F.size("errors") == 0).withColumn(
         "posted_status", F.when(F.size("errors") > 0, F.lit(None)).when(internal, F.lit("NEW")).otherwise(F.lit("PAID")))
     ok = results.where("accepted")
     cust_payments = ok.select(

@@ -7,7 +7,7 @@ import pytest
 from gridbook.operators.promotion import PartyTables, account_promotion_run
 from gridbook.plans import promotion
 from gridbook.sources import Tables
-from gridbook.sources.tables import SCHEMAS
+from tests.tables import make
 
 DAY = dt.date(2024, 6, 1)
 # Account status, sale type, hold type, and what the order leads to: outcome, account status, order status.
@@ -29,11 +29,6 @@ CASES = [
 ]
 
 
-def table(spark, name, rows):
-    schema = SCHEMAS[name]
-    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
-
-
 @pytest.fixture(scope="module")
 def promoted(spark):
     key = {"utility_code": "U1", "esco_code": "E1", "commodity": "GAS", "facility": "RESI"}
@@ -45,11 +40,11 @@ def promoted(spark):
     accounts = [key | {"account_id": 100 + i, "cust_id": 200 + i, "account_num": f"A{i}", "status": status, "need_rate_change_flag": False}
                 for i, (status, *_) in enumerate(CASES) if status]
     parties = PartyTables(
-        table(spark, "ord_customers", [{"ord_cust_id": i, "cust_id": 200 + i} for i in range(len(CASES))] + [{"ord_cust_id": 50}, {"ord_cust_id": 51, "cust_id": 251}]),
-        table(spark, "ord_contacts", [{"ord_contact_id": i, "ord_cust_id": i, "contact_type": "WL"} for i in [*range(len(CASES)), 50]]),
+        make(spark, "ord_customers", [{"ord_cust_id": i, "cust_id": 200 + i} for i in range(len(CASES))] + [{"ord_cust_id": 50}, {"ord_cust_id": 51, "cust_id": 251}]),
+        make(spark, "ord_contacts", [{"ord_contact_id": i, "ord_cust_id": i, "contact_type": "WL"} for i in [*range(len(CASES)), 50]]),
         spark.createDataFrame([], "contract_id bigint, signatory_ord_contact_id bigint"),
-        table(spark, "bank_contract", [{"bank_contract_id": 7, "cust_id": 201, "bank_account": "B1", "status": "ACTIVE"}]))
-    return account_promotion_run(table(spark, "ord_accounts", orders), table(spark, "accounts", accounts), parties)
+        make(spark, "bank_contract", [{"bank_contract_id": 7, "cust_id": 201, "bank_account": "B1", "status": "ACTIVE"}]))
+    return account_promotion_run(make(spark, "ord_accounts", orders), make(spark, "accounts", accounts), parties)
 
 
 def test_each_order_has_its_outcome(promoted):
