@@ -314,20 +314,28 @@ PATCHABLE_COLUMNS = {"start_date": "date", "end_date": "date", "meter_num": "str
                      "cust_id": "bigint"}
 # One patch item: [column] = 'quoted text' or a bare number.
 PATCH_ITEM = r"\[([^\]]*)\]\s*=\s*('[^']*'|-?[0-9]+(\.[0-9]+)?)"
+# What may stand around the items.
+PATCH_GAP = r"^[\s,;]+|[\s,;]+$"
 
 
 def parse_patch(change_value: Column) -> Column:
-    """Array of (column_name, new_value) structs of a patch text; empty when no item is well formed."""
+    """Array of (column_name, new_value) structs of a patch text; empty when no item is well formed.
+
+    Text left over beside well-formed items comes last, without a column name, so that no malformed item is lost.
+    """
     items = F.regexp_extract_all(change_value, F.lit(PATCH_ITEM), 0)
-    return F.transform(items, lambda it: F.struct(
+    rest = F.regexp_replace(F.regexp_replace(change_value, PATCH_ITEM, ""), PATCH_GAP, "")
+    malformed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), rest.alias("new_value")))
+    parsed = F.transform(items, lambda it: F.struct(
         F.regexp_extract(it, r"^\[([^\]]*)\]", 1).alias("column_name"),
         F.regexp_replace(F.regexp_extract(it, r"=\s*(.*)$", 1), r"^'(.*)'$", "$1").alias("new_value")))
+    return F.when((F.size(items) > 0) & (rest != ""), F.concat(parsed, malformed)).otherwise(parsed)
 
 
 def patch_value_valid(column_name: Column, new_value: Column) -> Column:
     """The column is on the allow-list and the value converts to its type."""
     is_date = new_value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(new_value, "yyyy-MM-dd").isNotNull()
-    is_int = new_value.rlike(r"^-?[0-9]+$")
+    is_int = new_value.rlike(r"^-?[0-9]+$") & new_value.try_cast("bigint").isNotNull()
     return F.coalesce(
         F.when(column_name.isin("start_date", "end_date"), is_date)
         .when(column_name == "cust_id", is_int)
@@ -350,17 +358,19 @@ def action_change_request(account_actions: DataFrame, accounts: DataFrame) -> Da
 
 ACTION_CHANGE_REQUEST_SQL = f"""
 WITH {_INBOX_SQL}, m AS (
-  SELECT account_action_id, regexp_extract_all(change_value, '\\[([^\\]]*)\\]\\s*=\\s*(''[^'']*''|-?[0-9]+(\\.[0-9]+)?)') AS items
+  SELECT account_action_id, regexp_extract_all(change_value, '\\[([^\\]]*)\\]\\s*=\\s*(''[^'']*''|-?[0-9]+(\\.[0-9]+)?)') AS items,
+         regexp_replace(regexp_replace(change_value, '\\[([^\\]]*)\\]\\s*=\\s*(''[^'']*''|-?[0-9]+(\\.[0-9]+)?)', '', 'g'), '^[\\s,;]+|[\\s,;]+$', '', 'g') AS rest
   FROM inbox WHERE tran_code = 'CHANGE_REQ' AND change_value IS NOT NULL
 ), r AS (
   SELECT account_action_id, regexp_extract(it, '^\\[([^\\]]*)\\]', 1) AS column_name,
          regexp_replace(regexp_extract(it, '=\\s*(.*)$', 1), '^''(.*)''$', '\\1') AS new_value
   FROM (SELECT account_action_id, unnest(items) AS it FROM m WHERE len(items) > 0)
   UNION ALL SELECT account_action_id, NULL, NULL FROM m WHERE len(items) = 0
+  UNION ALL SELECT account_action_id, NULL, rest FROM m WHERE len(items) > 0 AND rest <> ''
 ), v AS (
   SELECT *, coalesce(CASE WHEN column_name IN ('start_date', 'end_date')
                                THEN regexp_full_match(new_value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(new_value AS DATE) IS NOT NULL
-                          WHEN column_name = 'cust_id' THEN regexp_full_match(new_value, '-?[0-9]+')
+                          WHEN column_name = 'cust_id' THEN regexp_full_match(new_value, '-?[0-9]+') AND TRY_CAST(new_value AS BIGINT) IS NOT NULL
                           WHEN column_name IN ('meter_num', 'billing_type') THEN true ELSE false END, false) AS valid
   FROM r
 )
