@@ -2,8 +2,9 @@
 
 Iterative proportional fitting (raking) scales the table of token counts until its sums by source, by
 language and by topic all meet their targets, staying as close to the observed table as it
-can.  The ratio of fitted to observed tokens, scaled so that no ratio exceeds one, is the
-probability with which a cell's documents are kept.
+can.  A stated share of all tokens is kept: the ratio of fitted to observed tokens is the probability with which a
+cell's documents are kept.  A value with fewer tokens than its target stays whole, and the others make up for it, so a
+rare value does not scale down the rest.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ TOPIC_SAMPLE = 5000
 MOST_VALUES = 200
 REST = "(rest)"
 EVENNESS = 0.9
+KEPT = 0.8
 
 
 def _words() -> Column:
@@ -47,25 +49,39 @@ def with_topics(docs: DataFrame, n_topics: int = TOPICS, sample_rows: int = TOPI
     return model.fit(sample).transform(words).select(*docs.columns, tokens.alias("_tokens"), F.col("_cluster").cast("string").alias("_topic"))
 
 
-def rake(observed: np.ndarray, targets: Sequence[np.ndarray], tolerance: float = 1e-6, most_rounds: int = 500) -> np.ndarray:
+def within(target: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares in proportion to ``target`` that sum to one, but none above ``most``: what is cut off goes to the others."""
+    capped = np.zeros(len(target), dtype=bool)
+    while True:
+        free = np.where(capped, 0.0, target)
+        goal = np.where(capped, most, free * max(0.0, 1 - most[capped].sum()) / max(free.sum(), 1e-300))
+        above = ~capped & (goal > most)
+        if not above.any():
+            return goal
+        capped |= above
+
+
+def rake(observed: np.ndarray, targets: Sequence[np.ndarray], tolerance: float = 1e-6, most_rounds: int = 500, kept: float = 0.0) -> np.ndarray:
     """Scale a table until its sums along each axis are proportional to that axis's target; zero cells stay zero.
 
-    Targets that contradict the zero cells cannot all be met; the last axis is then met exactly.
+    The result sums to one.  If it is to be a sample that holds the share ``kept`` of the observed table, no cell gets more than it has.
+    Targets that contradict the zero cells or these limits cannot all be met.
     """
     fitted = observed / max(observed.sum(), 1e-300)
+    most = fitted / kept if kept else np.where(fitted > 0, np.inf, 0.0)
+    sums_of = lambda table, axis: table.sum(axis=tuple(a for a in range(table.ndim) if a != axis))
+    goals = [within(np.where(sums_of(fitted, axis) > 0, target, 0.0), sums_of(most, axis)) for axis, target in enumerate(targets)]
     for _ in range(most_rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(fitted.ndim) if a != axis)
-            sums = fitted.sum(axis=others)
-            goal = np.where(sums > 0, target, 0.0)
-            goal = goal / max(goal.sum(), 1e-300)
+        for axis, goal in enumerate(goals):
+            sums = sums_of(np.minimum(fitted, most), axis)
             factor = np.divide(goal, sums, out=np.zeros_like(sums), where=sums > 0)
-            worst = max(worst, float(np.abs(goal - sums).max(initial=0.0)))
-            fitted = fitted * np.expand_dims(factor, others)
+            # Relative, so that rare values meet their targets too.
+            worst = max(worst, float(np.divide(np.abs(goal - sums), goal, out=np.zeros_like(sums), where=goal > 0).max(initial=0.0)))
+            fitted = fitted * np.expand_dims(factor, tuple(a for a in range(fitted.ndim) if a != axis))
         if worst < tolerance:
             break
-    return fitted
+    return np.minimum(fitted, most)
 
 
 def _value(column: str) -> Column:
@@ -73,11 +89,12 @@ def _value(column: str) -> Column:
 
 
 def with_probability(docs: DataFrame, columns: Sequence[str], tokens: str, targets: Mapping[str, Mapping[str, float]] | None = None,
-                     evenness: float = EVENNESS) -> DataFrame:
+                     evenness: float = EVENNESS, kept: float = KEPT) -> DataFrame:
     """Add ``_probability``, with which each row is to be kept.
 
     ``targets`` gives shares of the tokens by column and value; values without one share what is left as they do now.  A column
     without targets aims at its present shares to the power of ``evenness``, which lifts rare values.
+    The sample holds the share ``kept`` of all tokens, or less if a share in ``targets`` cannot be met otherwise.
     NULL is a value of its own.  Beyond the ``MOST_VALUES`` largest values of a column the others are mixed as one.
     """
     cells = stored(docs.groupBy(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)]).agg(F.sum(tokens).cast("double").alias("tokens")), "cells")
@@ -103,8 +120,20 @@ def with_probability(docs: DataFrame, columns: Sequence[str], tokens: str, targe
             aims.append(aim + free * max(0.0, 1 - aim.sum()) / max(free.sum(), 1e-300))
         else:
             aims.append(shares ** evenness)
-    ratio = np.divide(rake(table, aims), table, out=np.zeros_like(table), where=table > 0)
-    ratio = ratio / max(ratio.max(initial=0.0), 1e-300)
+    observed = table / max(table.sum(), 1e-300)
+
+    def missed(sample: np.ndarray) -> float:
+        """How far the sample is from the shares in ``targets``, at most."""
+        sums = [sample.sum(axis=tuple(a for a in range(table.ndim) if a != i)) for i in range(table.ndim)]
+        return max((abs(sums[i][values[i][v]] - aims[i][values[i][v]]) for i, wanted in enumerate(goals) for v in wanted), default=0.0)
+
+    fitted = rake(observed, aims, kept=kept)
+    if any(goals):
+        least = missed(rake(observed, aims)) + 1e-5
+        while missed(fitted) > least:
+            kept *= 0.9
+            fitted = rake(observed, aims, kept=kept)
+    ratio = np.divide(fitted * kept, observed, out=np.zeros_like(table), where=table > 0)
     names = [list(v) for v in values]
     rates = [(*[names[i][at] for i, at in enumerate(cell)], float(ratio[cell])) for cell in zip(*np.nonzero(table), strict=True)]
     schema = ", ".join(f"_v{i} string" for i in range(len(columns)))

@@ -29,6 +29,14 @@ def test_expected_tokens_follow_the_targets(spark):
     assert found["_probability"].max() == pytest.approx(1) and "v0" in found
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rows = [(i, f"s{i % 20}", ["en", "fr"][i % 3 == 0], 1000) for i in range(4000)] + [(-1, "rare", "en", 1), (-2, None, "xx", 1)]
+    found = with_probability(spark.createDataFrame(rows, "doc_id long, source string, lang string, n long"), ["source", "lang"], "n").toPandas()
+    assert (found.n * found["_probability"]).sum() / found.n.sum() == pytest.approx(0.8, abs=1e-3)
+    assert found[found.doc_id < 0]["_probability"].tolist() == pytest.approx([1, 1], abs=1e-3)
+    assert found["_probability"].min() > 0.75
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, None, None, 1), (1, None, None, None, 1), (2, "", "s", "en", 2), (None, "a b", "s", "en", 3), (4, "word " * 90_000, "s", "fr", 4)],
                                "doc_id long, text string, source string, lang string, _cluster int")
