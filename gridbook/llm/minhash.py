@@ -104,8 +104,9 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def star_pairs(members: DataFrame) -> DataFrame:
-    """One pair (a, b) for each id b that is not alone: a is the smallest id of most of b's buckets.
+    """Pairs (a, b) of the centre a of a bucket, its smallest id, and each other id b in it, with their number ``n``.
 
+    So every id that shares a bucket is in one of them.
     ``members`` has bucket and id.  The rows are range-partitioned and sorted, so that a large bucket spreads over several
     partitions.  Each part has a centre of its own; the parts' centres are paired by their bucket.
     """
@@ -140,8 +141,12 @@ def star_pairs(members: DataFrame) -> DataFrame:
     # Centres of the first and last bucket of each partition: two rows a partition, whatever the data.
     ends = found.where(F.col("bucket").isNotNull())
     joined = ends.join(F.broadcast(ends.groupBy("bucket").agg(F.min("a").alias("low"))), "bucket").where("low < a").select(F.col("low").alias("a"), "b", "n")
-    return (found.where(F.col("bucket").isNull()).select("a", "b", "n").unionByName(joined)
-            .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"))
+    return found.where(F.col("bucket").isNull()).select("a", "b", "n").unionByName(joined)
+
+
+def most_met(stars: DataFrame) -> DataFrame:
+    """One pair (a, b) for each b of ``stars``: a is the centre that b meets most often."""
+    return stars.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
 def neighbour_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -218,10 +223,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "n_shingles", "parity"))), "sets")
     copies = sketched.where("doc_id is not null").join(unique.select("set_key", "id"), "set_key").where("doc_id <> id")
     links = stored(copies.select(F.col("id").alias("a"), F.col("doc_id").alias("b")), "copies")
-    pairs = stored(star_pairs(unique.select("id", F.explode("bands").alias("bucket"))), "pairs")
-    # Every document that shares a bucket is in these pairs, so their texts serve all turns.  The join is a shuffle at
-    # any size, since the ids grow with the documents.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
+    stars = star_pairs(unique.select("id", F.explode("bands").alias("bucket")))
+    pairs = stored(most_met(stars), "pairs")
+    # Every document that shares a bucket is in the stars, also one that is nobody's chosen centre, so their texts serve all
+    # turns.  The join is a shuffle at any size, since the ids grow with the documents.
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id").dropDuplicates(["id"]), "texts")
     sharing = stored(unique.join(wanted, "id").select("id", "n_shingles", "parity", "bands"), "sharing")
     groups = connected_components(links.unionByName(stored(confirmed(pairs, texts, words, percent), "links")))

@@ -55,6 +55,20 @@ def test_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()} == brute_force(texts, 5)
 
 
+def test_documents_that_meet_only_through_a_third(spark):
+    """Made-up documents: a text with the largest id, and before it the text without its first and without its last fifth.
+
+    Both are 80 per cent similar to the text and 60 to each other, so some of them share no bucket.
+    """
+    rng = random.Random(5)
+    texts = []
+    for group in range(150):
+        words = [f"w{rng.randrange(10 ** 9)}" for _ in range(104)]
+        texts += [(3 * group + k, " ".join(part)) for k, part in enumerate([words[20:], words[:-20], words])]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(df).collect()} == {i: i - i % 3 for i, _ in texts}
+
+
 def test_odd_rows(spark):
     long = "one two three four five six seven " * 4000
     rows = [(5, "A b\tc d e f", "x"), (3, "a b c d e F", "y"), (3, "a b c d e F", "y"), (7, None, "z"), (8, " \n", "z"), (9, "", "z"), (None, "a b c d e f", "n"), (11, long, "p"), (12, long + "x", None)]
