@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridbook.session import stored
+
 # Key values per bucket; the offsets hold one row per bucket.
 BUCKET_WIDTH = 1 << 17
 
@@ -56,3 +58,20 @@ def new_ids(df: DataFrame, order_cols: list[str], base: Column, out_col: str, bu
     """New keys ``base + rank`` for each row; ``base`` is usually the current maximum key."""
     return (global_row_number(df, order_cols, "_rank", bucket_by)
             .withColumn(out_col, (base + F.col("_rank")).cast("bigint")).drop("_rank"))
+
+
+def ranked(df: DataFrame, order_cols: list[str], out_col: str = "rank") -> DataFrame:
+    """``df`` stored in order of ``order_cols`` (NULLs first), with ``out_col`` = each row's place from 0 on.
+
+    Spark samples the keys to cut the table into ranges of similar size, so sparse, clustered
+    and hot keys alike spread over the tasks.  A row's place is its place in the stored range
+    plus the rows of the ranges before.  Rows with equal keys get places in any order.
+    """
+    placed = stored(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+                    .withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part, inside = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row per stored range, hence small enough for one task and for every executor.
+    before = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .withColumn(out_col, F.col("_before") + inside).drop("_part", "_before", "_place"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gridbook.functions.ids import global_row_number, number_rows
+from gridbook.functions.ids import global_row_number, number_rows, ranked
 
 
 def test_positions_of_a_large_table_are_exact(spark):
@@ -27,3 +27,13 @@ def test_groups_nulls_and_repeated_rows(spark):
     out = number_rows(df, ["g"], [F.col("k")], ["k"], "n")
     assert sorted((r.g or "", r.n) for r in out.collect()) == [("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3)]
     assert global_row_number(df.limit(0), ["k"], "n").count() == 0
+
+
+def test_ranks_of_sparse_keys_and_a_hot_group(spark):
+    df = spark.range(0, 30_000, numPartitions=7).select(
+        F.when(F.col("id") % 3 > 0, F.lit("hot")).when(F.col("id") % 2 > 0, F.col("id").cast("string")).alias("g"),
+        (F.col("id") * 1_000_000_007).alias("key"))
+    rows = ranked(df, ["g", "key"]).collect()
+    rows.sort(key=lambda r: (r.g is not None, r.g or "", r.key))
+    assert [r["rank"] for r in rows] == list(range(30_000))
+    assert ranked(df.limit(0), ["key"]).count() == 0
