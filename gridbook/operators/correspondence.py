@@ -1,19 +1,12 @@
-"""Letters: send queues, merge fields, the outbox and document results.
+"""Letters to send for new mandates, their account lines, and batches of the outbox per channel.
 
-Letters wait in two queues: ``cust_send`` (one letter to a customer) and
-``account_send`` (one line per supply account the letter concerns).  A queue
-row has queue, send_id, template_code, cust_id, account_id, bank_contract_id,
-language_code, send_status, document_key and sent_date.  Rows start PENDING;
-the renderer (an outside service) fills the merge fields into HTML and sets
-HTML_CREATED, and PDF_CREATED once a PDF exists; the outbox hands rendered
-rows to the senders in batches; the renderer's answers are stored back.
+New mandates queue rows of two kinds: ``cust_send`` (one letter to a customer) and ``account_send`` (one line
+per supply account that the letter concerns).  A row has queue, send_id, template_code, cust_id, account_id,
+bank_contract_id, language_code, send_status, document_key and sent_date, and starts PENDING.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,12 +17,8 @@ from gridbook.operators.mandates import MandateLetters
 
 QUEUE_COLUMNS = ["queue", "send_id", "template_code", "cust_id", "account_id", "bank_contract_id", "language_code",
                  "send_status", "document_key", "sent_date"]
-# Queues whose rows are stamped with a sent date when their document is created.
-ACCOUNT_QUEUES = ("account_send", "ord_account_send")
 # Templates whose account letters carry no account merge fields (invoices and certified collections).
 NO_ACCOUNT_FIELDS_TEMPLATES = ("INVOICE", "CERTIFIED_COLLECTIONS")
-# Days from the letter to the announced direct-debit date.
-DEBIT_NOTICE_DAYS = 3
 # Default number of outbox rows per batch when the provider sets none.
 DEFAULT_BATCH_SIZE = 50
 # Subject placeholders and the outbox column that fills each.
@@ -39,12 +28,20 @@ SUBJECT_PLACEHOLDERS = {"{{FIRST_NAME}}": "first_name", "{{LAST_NAME}}": "last_n
 TEMPLATE_SCHEMA = ("template_code string, url string, file_prefix string, create_pdf_flag boolean, send_email_flag boolean, "
                    "extract_pdf_pages_flag boolean, send_text_flag boolean, email_provider string, language_code string, "
                    "subject string")
-# The mandate letter: a PDF sent by e-mail through the default provider, with its subject per language.
+# Letters are PDFs sent by e-mail through the default provider, with a subject per language.
 DEFAULT_TEMPLATES = [
     ("BANK_MANDATE", "https://sign.example/mandate/", "mandate", True, True, False, False, "SMTP", "IT",
      "Mandato SEPA {{Account_Num}} - {{FIRST_NAME}} {{LAST_NAME}}"),
     ("BANK_MANDATE", "https://sign.example/mandate/", "mandate", True, True, False, False, "SMTP", "EN",
      "SEPA mandate {{Account_Num}} - {{FIRST_NAME}} {{LAST_NAME}}"),
+    ("ORDER_CONTRACT", "https://sign.example/contract/", "contract", True, True, False, False, "SMTP", "IT",
+     "Contratto di fornitura - {{FIRST_NAME}} {{LAST_NAME}}"),
+    ("ORDER_CONTRACT", "https://sign.example/contract/", "contract", True, True, False, False, "SMTP", "EN",
+     "Supply contract - {{FIRST_NAME}} {{LAST_NAME}}"),
+    ("ORDER_WELCOME", "https://sign.example/welcome/", "welcome", True, True, False, False, "SMTP", "IT",
+     "Benvenuto {{FIRST_NAME}} {{LAST_NAME}}"),
+    ("ORDER_WELCOME", "https://sign.example/welcome/", "welcome", True, True, False, False, "SMTP", "EN",
+     "Welcome {{FIRST_NAME}} {{LAST_NAME}}"),
 ]
 # Provider batch sizes that override the default.
 DEFAULT_PROVIDER_LIMITS = [("SMTP", 50), ("PEC", 20), ("SMS_GATEWAY", 100)]
@@ -101,27 +98,6 @@ def _templates(templates: DataFrame) -> DataFrame:
     return bounded_broadcast(templates.select("template_code", "url").distinct(), 10_000)
 
 
-def merge_fields_cust(queues: DataFrame, ord_customers: DataFrame, ord_contacts: DataFrame, bank_contract: DataFrame,
-                      templates: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Merge fields of PENDING customer letters: customer, addressee contact, mandate bank account,
-    the announced debit date and the signing link (template URL plus the mandate's registration key)."""
-    q = queues.where((F.col("queue") == "cust_send") & (F.col("send_status") == "PENDING"))
-    m = bank_contract.select("bank_contract_id", "bank_account", "bank_reg_key")
-    df = (q.join(_customers(ord_customers), "cust_id", "left").join(_wl_contacts(ord_contacts, ord_customers), "cust_id", "left")
-          .join(m, "bank_contract_id", "left").join(_templates(templates), "template_code", "left"))
-    return df.select(
-        F.col("queue").alias("table_name"), F.col("send_id").alias("primary_key"), "template_code", "language_code",
-        F.col("c.cust_name").alias("ACCOUNT_NAME"), F.col("c.address").alias("ADDRESS"),
-        F.col("bank_account").alias("BANK_ACCOUNT"),
-        F.date_add(as_of_date(as_of), DEBIT_NOTICE_DAYS).alias("BANK_TRANSACTION_DUE_DATE"),
-        F.col("c.birth_date").alias("BIRTH_DATE"), F.col("business_tax_num").alias("BUSINESS_TAX_NUM"),
-        F.col("c.city").alias("CITY"), F.col("c.cust_name").alias("CUST_NAME"), F.col("email1").alias("EMAIL1"),
-        F.col("c.esco_code").alias("ESCO"), F.col("first_name").alias("FIRST_NAME"), F.col("last_name").alias("LAST_NAME"),
-        F.col("personal_tax_num").alias("PERSONAL_TAX_NUM"), F.col("phone1").alias("PHONE1"),
-        F.col("phone1_ext").alias("PHONE1_EXT"), F.col("title").alias("TITLE"),
-        F.concat("url", "bank_reg_key").alias("URL"), F.col("c.zip").alias("ZIP"))
-
-
 def merge_fields_account(queues: DataFrame, accounts: DataFrame, ord_customers: DataFrame, ord_contacts: DataFrame,
                          templates: DataFrame) -> DataFrame:
     """Merge fields of PENDING account letters: the account, its customer and the customer's addressee
@@ -144,33 +120,6 @@ def merge_fields_account(queues: DataFrame, accounts: DataFrame, ord_customers:
         F.col("c.zip").alias("ZIP"))
 
 
-def merge_field_feed(*field_sets: DataFrame) -> DataFrame:
-    """Stack the field sets of several queues into one feed; fields a queue lacks are NULL."""
-    feed = field_sets[0]
-    for f in field_sets[1:]:
-        feed = feed.unionByName(f, allowMissingColumns=True)
-    return feed
-
-
-def outbox(queues: DataFrame, accounts: DataFrame, ord_customers: DataFrame, ord_contacts: DataFrame,
-           templates: DataFrame) -> DataFrame:
-    """Rendered rows (HTML_CREATED) with their recipient and file name ``<queue>.<id>.<entity>.<entity id>.pdf``
-    (entity: the account for account letters, else the customer)."""
-    q = queues.where(F.col("send_status") == "HTML_CREATED")
-    a = accounts.select("account_id", "account_num")
-    contact = (_wl_contacts(ord_contacts, ord_customers).groupBy("cust_id")
-               .agg(F.min_by(F.struct("first_name", "last_name", "email1"), "email1").alias("wl")))
-    entity = F.when(F.col("account_id").isNotNull(), F.lit("account")).otherwise(F.lit("cust"))
-    entity_id = F.coalesce("account_id", "cust_id")
-    prefix = bounded_broadcast(templates.select("template_code", "file_prefix").distinct(), 10_000)
-    return (q.join(a, "account_id", "left").join(contact, "cust_id", "left").join(prefix, "template_code", "left")
-            .select("queue", "send_id", "template_code", "language_code", F.col("wl.email1").alias("to_email"),
-                    F.col("wl.first_name").alias("first_name"), F.col("wl.last_name").alias("last_name"), "account_num",
-                    F.col("bank_contract_id").alias("tracking_id"),
-                    F.concat_ws(".", F.coalesce("file_prefix", "queue"), F.col("send_id").cast("string"), entity,
-                                entity_id.cast("string"), F.lit("pdf")).alias("file_name")))
-
-
 def _channel_filter(channel: str) -> Column:
     flags = {"PDF": "create_pdf_flag", "EMAIL": "send_email_flag", "EXTRACT": "extract_pdf_pages_flag",
              "TEXT": "send_text_flag"}
@@ -205,83 +154,3 @@ def outbox_batch(outbox_rows: DataFrame, templates: DataFrame, channel: str, pro
     return (df.select("queue", "send_id", "to_email", subject.alias("email_subject"), "file_name", "email_provider")
             .orderBy("queue", "send_id").limit(size))
 
-
-class DocumentResults(NamedTuple):
-    results: DataFrame  # one row per answer: accepted or the reason it was refused
-    queues: DataFrame   # queue rows that change: key, status, sent date
-
-
-def document_results(answers: DataFrame, queues: DataFrame, templates: DataFrame,
-                     as_of: dt.datetime = DEFAULT_AS_OF) -> DocumentResults:
-    """Store the renderer's answers (queue, send_id, document_key, error_message).
-
-    An answer applies to a queue row in PDF_CREATED, or in HTML_CREATED when
-    its template makes no PDF.  It stores the key (blank as NULL) and sets
-    DOCUMENT_CREATED, or DOCUMENT_FAILED when it carries an error; a created
-    document stamps the sent date on account queues only.  Answers for an
-    unknown queue or row, or a row in another status, are refused; of
-    several answers for one row the last (highest answer id) applies.
-    """
-    pdf = bounded_broadcast(templates.groupBy("template_code").agg(F.max("create_pdf_flag").alias("_pdf")), 10_000)
-    q = queues.join(pdf, "template_code", "left").select("queue", "send_id", "send_status", "_pdf", "sent_date")
-    last = answers.groupBy("queue", "send_id").agg(F.max("answer_id").alias("_last"))
-    df = answers.join(last, ["queue", "send_id"], "left").join(q, ["queue", "send_id"], "left")
-    known_queue = F.col("queue").isin("cust_send", "account_send", "csr_send", "ord_account_send", "ord_cust_send")
-    ready = (F.col("send_status") == "PDF_CREATED") | ((F.col("send_status") == "HTML_CREATED") & ~F.coalesce("_pdf", F.lit(False)))
-    reason = (F.when(~known_queue, F.lit("UNKNOWN_QUEUE"))
-              .when(F.col("send_status").isNull(), F.lit("UNKNOWN_ROW"))
-              .when(~ready, F.lit("NOT_READY"))
-              .when(F.col("answer_id") != F.col("_last"), F.lit("SUPERSEDED")))
-    failed = ~is_blank("error_message")
-    results = df.select("answer_id", "queue", "send_id", reason.alias("refused"),
-                        F.when(reason.isNotNull(), F.lit(None))
-                        .when(failed, F.lit("DOCUMENT_FAILED")).otherwise(F.lit("DOCUMENT_CREATED")).alias("new_status"))
-    ok = df.where(reason.isNull())
-    stamp = ~failed & F.col("queue").isin(*ACCOUNT_QUEUES)
-    changed = ok.select("queue", "send_id", blank_to_null("document_key").alias("document_key"),
-                        F.when(failed, F.lit("DOCUMENT_FAILED")).otherwise(F.lit("DOCUMENT_CREATED")).alias("send_status"),
-                        F.when(stamp, as_of_date(as_of)).otherwise(F.col("sent_date")).alias("sent_date"),
-                        F.when(failed, F.col("error_message")).alias("error"))
-    return DocumentResults(results, changed)
-
-
-class CorrespondenceRun(NamedTuple):
-    fields: DataFrame   # merge-field feed of the queued letters
-    outbox: DataFrame   # rendered rows with file names
-    batches: DataFrame  # the next batch of every channel
-    documents: DocumentResults
-
-
-def correspondence_run(queues: DataFrame, rendered: DataFrame, answers: DataFrame, accounts: DataFrame,
-                       ord_customers: DataFrame, ord_contacts: DataFrame, bank_contract: DataFrame,
-                       templates: DataFrame, provider_limits: DataFrame | None = None,
-                       as_of: dt.datetime = DEFAULT_AS_OF) -> CorrespondenceRun:
-    """Fields for the renderer, then the outbox and its batches, then the renderer's answers.
-
-    ``rendered`` (queue, send_id, send_status) is the renderer's progress on
-    the queued rows; it is applied to the queues before the outbox is read.
-    """
-    fields = merge_field_feed(merge_fields_cust(queues, ord_customers, ord_contacts, bank_contract, templates, as_of),
-                              merge_fields_account(queues, accounts, ord_customers, ord_contacts, templates))
-    r = rendered.select("queue", "send_id", F.col("send_status").alias("_rendered"))
-    after = (queues.join(r, ["queue", "send_id"], "left")
-             .withColumn("send_status", F.coalesce("_rendered", "send_status")).drop("_rendered"))
-    box = outbox(after, accounts, ord_customers, ord_contacts, templates)
-    batches = None
-    for channel in ("PDF", "EMAIL", "EXTRACT", "TEXT"):
-        b = outbox_batch(box, templates, channel, None, provider_limits).withColumn("channel", F.lit(channel))
-        batches = b if batches is None else batches.unionByName(b)
-    docs = document_results(answers, after, templates, as_of)
-    return CorrespondenceRun(fields, box, batches, docs)
-
-
-def run_summary(run: CorrespondenceRun) -> DataFrame:
-    """One row per record of a correspondence run: fields built, outbox rows, batched rows, answers."""
-    none = F.lit(None).cast("string")
-    return (run.fields.select(F.lit("FIELDS").alias("record"), F.col("table_name").alias("queue"),
-                              F.col("primary_key").alias("send_id"), none.alias("detail"))
-            .unionByName(run.outbox.select(F.lit("OUTBOX").alias("record"), "queue", "send_id", F.col("file_name").alias("detail")))
-            .unionByName(run.batches.select(F.lit("BATCH").alias("record"), "queue", "send_id", F.col("channel").alias("detail")))
-            .unionByName(run.documents.results.select(
-                F.lit("ANSWER").alias("record"), "queue", "send_id", F.coalesce("new_status", "refused").alias("detail"))))
-

@@ -76,6 +76,18 @@ SCHEMAS: dict[str, T.StructType] = {
         "account_payment_id:L cust_payment_id:L cust_id:L account_id:L account_invoice_id:L "
         "payment_amount:MONEY payment_type:S payment_status:S payment_ts:TS settlement_date:D "
         "tran_num:S bank_transaction_id:L inserted_by:S"),
+    "contracts": _schema(
+        "contract_id:L status:S document_key:S contract_email:S signatory_ord_contact_id:L signed_date:D "
+        "start_date:D end_date:D proposed_flow_date:D commodity:S facility:S account_num:S "
+        "bank_account:S personal_tax_num:S business_tax_num:S bank_change_flag:B "
+        "account_change_flag:B inserted_ts:TS"),
+    "letters": _schema(
+        "letter_id:L queue:S parent_letter_id:L ord_cust_id:L cust_facility:S ord_account_id:L "
+        "contract_id:L cust_id:L bank_contract_id:L template_code:S template_url:S "
+        "create_pdf_flag:B language_code:S web_reg_key:S status:S document_key:S inserted_ts:TS "
+        "sent_ts:TS"),
+    "letter_results": _schema(
+        "letter_result_id:L queue:S letter_id:L document_key:S error:S result_ts:TS"),
     "market_settings": _schema(
         "setting_id:L esco_code:S utility_code:S market:S commodity:S active_flag:B "
         "create_enroll_flag:B create_drop_flag:B create_history_flag:B create_change_flag:B "

@@ -214,7 +214,7 @@ def test_prefix_lookup_longest_wins_and_rate_checks(spark):
     assert sorted(tuple(r) for r in O.order_rate_checks(o, items).collect()) == [(1, "MISSING_RATE_CLASS"), (2, "MISSING_RATE")]
 
 
-def test_outbox_batch_and_document_results(spark):
+def test_outbox_batch(spark):
     templates = C.default_templates(spark)
     box = spark.createDataFrame([
         ("account_send", i, "BANK_MANDATE", "IT", "x@example.test", "Ann", None, f"N{i}", 40, f"f{i}.pdf")
@@ -227,23 +227,6 @@ def test_outbox_batch_and_document_results(spark):
     assert batch[0].email_subject == "Mandato SEPA N1 - Ann "
     assert C.outbox_batch(box, templates, "TEXT").count() == 0
     assert C.outbox_batch(box, templates, "PDF", "UNKNOWN", limits, limit=3).count() == 3
-    queues = spark.createDataFrame([
-        ("account_send", 1, "BANK_MANDATE", "PDF_CREATED"), ("cust_send", 2, "BANK_MANDATE", "PDF_CREATED"),
-        ("account_send", 3, "BANK_MANDATE", "HTML_CREATED"), ("account_send", 4, "BANK_MANDATE", "PDF_CREATED")],
-        "queue string, send_id long, template_code string, send_status string").withColumn(
-        "sent_date", F.lit(None).cast("date"))
-    answers = spark.createDataFrame([(1, "account_send", 1, "KEY1", None), (2, "cust_send", 2, " ", None),
-                                     (3, "account_send", 3, "KEY3", None), (4, "nowhere", 9, "K", None),
-                                     (5, "account_send", 4, None, "render failed")],
-                                    "answer_id long, queue string, send_id long, document_key string, error_message string")
-    r = C.document_results(answers, queues, templates, AS_OF)
-    res = {x.answer_id: (x.refused, x.new_status) for x in r.results.collect()}
-    assert res == {1: (None, "DOCUMENT_CREATED"), 2: (None, "DOCUMENT_CREATED"), 3: ("NOT_READY", None),
-                   4: ("UNKNOWN_QUEUE", None), 5: (None, "DOCUMENT_FAILED")}
-    q = {(x.queue, x.send_id): (x.document_key, x.send_status, x.sent_date) for x in r.queues.collect()}
-    assert q[("account_send", 1)] == ("KEY1", "DOCUMENT_CREATED", d(1998, 6, 5))
-    assert q[("cust_send", 2)] == (None, "DOCUMENT_CREATED", None)
-    assert q[("account_send", 4)] == (None, "DOCUMENT_FAILED", None)
 
 
 def test_mandate_create_reuse_defaults_and_banks(spark):
