@@ -5,11 +5,13 @@ bin keeps its smallest hash, and an empty bin takes the value of an occupied one
 fixed random order of its own (optimal densification).  Bins are combined to bands; documents that
 share a band fall into one bucket.  The document with the smallest id is the centre of its bucket, and
 each document is compared with the centre that it meets most often, so n documents give fewer than n
-candidate pairs; later turns compare neighbours that are still apart.  Candidates are confirmed on their full shingle sets.
+candidate pairs.  Then all documents of a small bucket that are still apart are compared.  Candidates are confirmed on
+their full shingle sets.
 
-A very common passage fills a bucket with documents that are otherwise unlike.  So each document also
-carries a parity sketch: two sets differ in at least as many shingles as their sketches differ in bits, which
-rules such pairs out for certain before any text is read.
+A very common passage fills a bucket with documents that are otherwise unlike.  There, two documents are compared if they share
+one of their rarest shingles, which documents as alike as asked for always do.  Each document also carries a
+parity sketch: two sets differ in at least as many shingles as their sketches differ in bits, which
+rules out unlike pairs for certain before any text is read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook.llm.components import connected_components, with_links
@@ -28,7 +30,7 @@ from gridbook.session import stored
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-NEIGHBOURS = 8
+SMALL_BUCKET = 9  # documents that are compared with each other in full
 PARITY_BITS = 512
 _rng = np.random.default_rng(20_250_109)
 # For each bin, the order in which it looks for an occupied one.
@@ -149,40 +151,68 @@ def most_met(stars: DataFrame) -> DataFrame:
     return stars.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
-def neighbour_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Distinct pairs (a < b) of rows up to ``NEIGHBOURS`` places apart in a bucket but not in one component.
+def _near(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parity sketches allow the documents with prefixes ``a`` and ``b`` to be ``percent`` per cent similar."""
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    bits = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    # Sets of a and b shingles that are p per cent similar differ in at most (a + b) * (100 - p) / (100 + p).
+    return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (bits * (100 + percent) <= (size_a + size_b) * (100 - percent))
 
-    So all pairs of a bucket with at most one row more than that are there.
-    ``members`` has bucket, id, component, n_shingles and parity; pairs whose sizes or parity sketches show that they cannot
-    be ``percent`` per cent similar are left out.  Each ``turn`` puts the rows of a bucket in another random order.
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def small_bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) of the small buckets of ``members`` (bucket, id, component, n_shingles, parity) that may be alike but are apart."""
+    few = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    chosen = members.join(few.where((F.col("n") <= SMALL_BUCKET) & (F.col("low") < F.col("high"))).select("bucket"), "bucket", "left_semi")
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
+    return _ordered(chosen.alias("x").join(chosen.alias("y"), apart & _near("x", "y", percent)))
+
+
+def crowded(members: DataFrame) -> DataFrame:
+    """The ids in buckets of ``members`` that are not small and hold more than one component."""
+    many = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(many.where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high"))).select("bucket"), "bucket", "left_semi").select("id").distinct()
+
+
+def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, shingle, slack) of the shingles through which each text of ``texts`` (id, text, n_shingles) can meet a similar one.
+
+    Order all shingles by the number of texts that have them.  Two sets that are ``percent`` per cent similar have few shingles
+    before the first one they share, so the rarest of each set are enough to find it.  ``slack`` tells how many they may be:
+    a pair can be similar only if the two slacks of that shingle add up to zero or more.  Shingles of one text alone only count.
     """
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = PARITY_BITS // 64
-        last = np.empty((0, 4 + words), dtype=np.int64)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parity = batch.column(4).flatten().to_numpy(zero_copy_only=False).reshape(-1, words)
-            rows = np.concatenate([last, np.column_stack([*(batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)), parity])])
-            found = []
-            for apart in range(1, NEIGHBOURS + 1):
-                old, new = rows[:-apart], rows[apart:]
-                alike = 100 * np.minimum(old[:, 3], new[:, 3]) >= percent * np.maximum(old[:, 3], new[:, 3])
-                differ = (old[:, 0] == new[:, 0]) & (old[:, 2] != new[:, 2]) & alike
-                differ[: max(0, len(last) - apart)] = False  # came with the batch before
-                old, new = old[differ], new[differ]
-                # Sets of a and b shingles that are p per cent similar differ in at most (a + b) * (100 - p) / (100 + p).
-                apart_bits = np.bitwise_count((old[:, 4:] ^ new[:, 4:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-                near = apart_bits * (100 + percent) <= (old[:, 3] + new[:, 3]) * (100 - percent)
-                found.append(np.column_stack([old[near, 1], new[near, 1]]))
-            ids = np.sort(np.concatenate(found), axis=1)
-            last = rows[-NEIGHBOURS:]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
-
-    order = ["bucket", "place", "id"]
-    columns = ["bucket", "id", "component", "n_shingles", "parity"]
-    ordered = (members.select(*columns, F.xxhash64(F.lit(turn), "id").alias("place"))
-               .repartitionByRange(*order).sortWithinPartitions(*order))
-    return ordered.select(*columns).mapInArrow(pair, "a bigint, b bigint").distinct()
+            for row, text in enumerate(as_bytes(batch.column(1))):
+                found = shingle_set(text, words).view(np.int64)
+                same = lambda column: pa.array(np.full(len(found), batch.column(column)[row].as_py()))
+                yield pa.RecordBatch.from_arrays([same(0), same(2), pa.array(found)], ["id", "n_shingles", "shingle"])
+
+    every = texts.select("id", "text", "n_shingles").mapInArrow(spread, "id bigint, n_shingles bigint, shingle bigint")
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sets = every.join(common, "shingle").groupBy("id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    placed = (sets.select("id", "n_shingles", (F.col("n_shingles") - F.size("shared")).alias("own"), F.posexplode("shared").alias("at", "s"))
+              .withColumn("before", F.col("own") + F.col("at")).where(100 * F.col("before") <= (100 - percent) * F.col("n_shingles")))
+    return placed.select("id", "s.shingle", ((100 - percent) * F.col("n_shingles") - (100 + percent) * F.col("before")).alias("slack"))
+
+
+def crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) of ``members`` (shingle, slack, id, component, n_shingles, parity) that may be alike but are apart.
+
+    One of the two has a slack of zero or more, which hardly any document of a crowd has.  Components are paired first, so that
+    a large group of copies is not compared with itself.
+    """
+    some = members.where("slack >= 0")
+    groups = lambda df, name: df.select("shingle", F.col("component").alias(name)).distinct()
+    met = groups(some, "one").join(groups(members, "other"), "shingle").where("one <> other")
+    x, y = some.alias("x"), members.alias("y")
+    return _ordered(met.alias("m").join(x, (F.col("m.shingle") == F.col("x.shingle")) & (F.col("m.one") == F.col("x.component")))
+                    .join(y, (F.col("m.shingle") == F.col("y.shingle")) & (F.col("m.other") == F.col("y.component"))
+                          & (F.col("x.slack") + F.col("y.slack") >= 0) & _near("x", "y", percent)))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -226,24 +256,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     stars = star_pairs(unique.select("id", F.explode("bands").alias("bucket")))
     pairs = stored(most_met(stars), "pairs")
     # Every document that shares a bucket is in the stars, also one that is nobody's chosen centre, so their texts serve all
-    # turns.  The join is a shuffle at any size, since the ids grow with the documents.
+    # steps.  The join is a shuffle at any size, since the ids grow with the documents.
     wanted = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(wanted, "id").dropDuplicates(["id"]), "texts")
     sharing = stored(unique.join(wanted, "id").select("id", "n_shingles", "parity", "bands"), "sharing")
     groups = connected_components(links.unionByName(stored(confirmed(pairs, texts, words, percent), "links")))
-    tested, turn = pairs, 0
-    while True:
-        # A document may be near to others of its buckets though not to their centre.  So those that are still
-        # apart are compared with their neighbours in a random order, until that finds no more links.
-        turn += 1
-        placed = sharing.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-        members = placed.select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "parity", F.explode("bands").alias("bucket"))
-        pairs = stored(neighbour_pairs(members, turn, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
-        new = stored(confirmed(pairs, texts, words, percent), "links")
-        if new.isEmpty():
-            break
-        groups = with_links(groups, new)
-        tested = tested.unionByName(pairs)
+
+    def placed(*columns: str) -> DataFrame:
+        found = groups.select(F.col("node").alias("id"), "component")
+        return sharing.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "n_shingles", *columns)
+
+    def linked(candidates: DataFrame) -> DataFrame:
+        new = stored(confirmed(stored(candidates.join(pairs, ["a", "b"], "left_anti"), "pairs"), texts, words, percent), "links")
+        return groups if new.isEmpty() else with_links(groups, new)
+
+    in_buckets = lambda: placed("parity", F.explode("bands").alias("bucket"))
+    groups = linked(small_bucket_pairs(in_buckets(), percent))
+    crowd = stored(crowded(in_buckets()), "crowd")
+    if not crowd.isEmpty():
+        members = placed("parity").join(crowd, "id")
+        rare = rare_shingles(texts.join(members.select("id", "n_shingles"), "id"), words, percent)
+        groups = linked(crowded_pairs(stored(rare.join(members, "id"), "rare"), percent))
     found = groups.select(F.col("node").alias("doc_id"), "component")
     return (sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

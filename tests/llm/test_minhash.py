@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from gridbook.llm import minhash
 from gridbook.llm.minhash import group_documents, near_duplicates, without_near_duplicates
@@ -69,6 +70,23 @@ def test_documents_that_meet_only_through_a_third(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(df).collect()} == {i: i - i % 3 for i, _ in texts}
 
 
+@pytest.mark.parametrize("near_copies", [1, 60])
+def test_alike_documents_among_many_that_share_a_passage(spark, near_copies):
+    """Made-up documents: passages of 100 words, each in 300 documents that are unlike but for the two or more with few words of their own."""
+    rng = random.Random(6)
+    word = lambda: f"w{rng.randrange(10 ** 9)}"
+    texts, expected = [], {}
+    for _ in range(4):
+        passage = " ".join(word() for _ in range(100))
+        places = sorted(rng.sample(range(300), near_copies + 1))
+        first = len(texts) + places[0]
+        for at in range(300):
+            expected[len(texts)] = first if at in places else len(texts)
+            texts.append((len(texts), " ".join([passage, *[word() for _ in range(9 if at in places else 20)]])))
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(df, words=2).collect()} == expected
+
+
 def test_odd_rows(spark):
     long = "one two three four five six seven " * 4000
     rows = [(5, "A b\tc d e f", "x"), (3, "a b c d e F", "y"), (3, "a b c d e F", "y"), (7, None, "z"), (8, " \n", "z"), (9, "", "z"), (None, "a b c d e f", "n"), (11, long, "p"), (12, long + "x", None)]
