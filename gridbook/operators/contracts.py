@@ -13,6 +13,7 @@ from gridbook.functions.common import DEFAULT_AS_OF, as_of_date, as_of_ts, is_bl
 from gridbook.functions.ids import new_ids
 from gridbook.functions.running import running_extreme
 from gridbook.operators.orders import distinct_orders
+from gridbook.session import stored
 
 
 # --- history per account -------------------------------------------------------------
@@ -87,6 +88,7 @@ def contract_amendments(ord_accounts: DataFrame, contracts: DataFrame, accounts:
              .where(~(F.col("account_change_flag") & in_supply)).join(linked, ["account_id", "contract_id"], "left")
              .withColumn("add_link", F.col("linked").isNull())
              .where(F.col("add_link") | F.col("bank_change_flag") | F.col("account_change_flag")))
+    pairs = stored(pairs, "amendments")  # all tables start from these rows
     rejected = F.col("account_status") == "ENROLL_REJECTED"
     report = pairs.select("account_id", "contract_id", F.col("bank_change_flag").alias("request_mandate"),
                           F.col("account_change_flag").alias("update_account"), "add_link",
