@@ -207,10 +207,11 @@ def crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
     a large group of copies is not compared with itself.
     """
     some = members.where("slack >= 0")
-    groups = lambda df, name: df.select("shingle", F.col("component").alias(name)).distinct()
-    met = groups(some, "one").join(groups(members, "other"), "shingle").where("one <> other")
+    groups = lambda df, name: df.groupBy("shingle", F.col("component").alias(name)).agg(F.max("slack").alias(f"{name}_slack"))
+    met = groups(some, "one").join(groups(members, "other"), "shingle").where("one <> other and one_slack + other_slack >= 0")
     x, y = some.alias("x"), members.alias("y")
-    return _ordered(met.alias("m").join(x, (F.col("m.shingle") == F.col("x.shingle")) & (F.col("m.one") == F.col("x.component")))
+    return _ordered(met.alias("m").join(x, (F.col("m.shingle") == F.col("x.shingle")) & (F.col("m.one") == F.col("x.component"))
+                          & (F.col("x.slack") + F.col("m.other_slack") >= 0))
                     .join(y, (F.col("m.shingle") == F.col("y.shingle")) & (F.col("m.other") == F.col("y.component"))
                           & (F.col("x.slack") + F.col("y.slack") >= 0) & _near("x", "y", percent)))
 
