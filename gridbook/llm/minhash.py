@@ -31,6 +31,7 @@ from gridbook.session import stored
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 SMALL_BUCKET = 9  # documents that are compared with each other in full
+BLOCK = 2048  # documents of a crowd that one step compares with as many others
 PARITY_BITS = 512
 _rng = np.random.default_rng(20_250_109)
 # For each bin, the order in which it looks for an occupied one.
@@ -200,20 +201,52 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return placed.select("id", "s.shingle", ((100 - percent) * F.col("n_shingles") - (100 + percent) * F.col("before")).alias("slack"))
 
 
-def crowded_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a < b) of ``members`` (shingle, slack, id, component, n_shingles, parity) that may be alike but are apart.
+def crowded_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) of ``members`` (id, component, n_shingles, parity) that may be alike but are apart.
 
-    One of the two has a slack of zero or more, which hardly any document of a crowd has.  Components are paired first, so that
-    a large group of copies is not compared with itself.
+    ``rare`` has the rare shingles of each id with their slack.  First they tell which components may hold such a pair.  Then the
+    documents of the smaller component are compared with those of the larger one by size and parity sketch, block by block.
     """
-    some = members.where("slack >= 0")
+    tokens = rare.join(members.select("id", "component"), "id")
     groups = lambda df, name: df.groupBy("shingle", F.col("component").alias(name)).agg(F.max("slack").alias(f"{name}_slack"))
-    met = groups(some, "one").join(groups(members, "other"), "shingle").where("one <> other and one_slack + other_slack >= 0")
-    x, y = some.alias("x"), members.alias("y")
-    return _ordered(met.alias("m").join(x, (F.col("m.shingle") == F.col("x.shingle")) & (F.col("m.one") == F.col("x.component"))
-                          & (F.col("x.slack") + F.col("m.other_slack") >= 0))
-                    .join(y, (F.col("m.shingle") == F.col("y.shingle")) & (F.col("m.other") == F.col("y.component"))
-                          & (F.col("x.slack") + F.col("y.slack") >= 0) & _near("x", "y", percent)))
+    met = (groups(tokens.where("slack >= 0"), "one").join(groups(tokens, "other"), "shingle").where("one <> other and one_slack + other_slack >= 0")
+           .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct())
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    size = lambda name: sizes.select(F.col("component").alias(name), F.col("n").alias(f"n_{name}"))
+    one_larger = F.col("n_one") >= F.col("n_other")
+    larger = F.when(one_larger, F.struct(F.col("one").alias("home"), F.col("other").alias("from"))).otherwise(F.struct(F.col("other").alias("home"), F.col("one").alias("from")))
+    visits = (met.join(size("one"), "one").join(size("other"), "other").select(larger.alias("v")).select("v.*"))
+    block = lambda column: F.pmod(F.xxhash64("id"), F.ceil(F.col(column) / BLOCK)).cast("int")
+    guests = stored(visits.join(members.withColumnRenamed("component", "from"), "from").select("home", "id", "n_shingles", "parity"), "guests")
+    crowds = guests.groupBy("home").agg(F.count(F.lit(1)).alias("n_guests"))
+    rounds = sizes.withColumnRenamed("component", "home").join(crowds, "home")
+    each = lambda column: F.explode(F.sequence(F.lit(0), (F.ceil(F.col(column) / BLOCK) - 1).cast("int")))
+    at_home = (members.withColumnRenamed("component", "home").join(rounds, "home").withColumn("row", block("n")).withColumn("column", each("n_guests"))
+               .select("home", "row", "column", "id", "n_shingles", "parity"))
+    visiting = (guests.join(rounds, "home").withColumn("column", block("n_guests")).withColumn("row", each("n"))
+                .select("home", "row", "column", "id", "n_shingles", "parity"))
+
+    def compare(home: pa.Table, guests: pa.Table) -> pa.Table:
+        (ids, sizes, bits), others = _arrays(home), _arrays(guests)
+        found = [np.empty((0, 2), dtype=np.int64)]
+        for id_, size, sketch in zip(*others, strict=True):
+            near = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+            apart = np.bitwise_count((bits[near] ^ sketch).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            # Sets of a and b shingles that are p per cent similar differ in at most (a + b) * (100 - p) / (100 + p).
+            hits = ids[near][apart * (100 + percent) <= (sizes[near] + size) * (100 - percent)]
+            found.append(np.column_stack([np.minimum(hits, id_), np.maximum(hits, id_)]))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    cells = ["home", "row", "column"]
+    return at_home.groupBy(*cells).cogroup(visiting.groupBy(*cells)).applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, set sizes and parity sketches."""
+    rows = rows.combine_chunks()
+    parity = rows["parity"].combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(rows) else np.empty(0, dtype=np.int64)
+    return rows["id"].to_numpy(), rows["n_shingles"].to_numpy(), parity.reshape(-1, PARITY_BITS // 64)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -275,9 +308,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = linked(small_bucket_pairs(in_buckets(), percent))
     crowd = stored(crowded(in_buckets()), "crowd")
     if not crowd.isEmpty():
-        members = placed("parity").join(crowd, "id")
+        members = stored(placed("parity").join(crowd, "id"), "members")
         rare = rare_shingles(texts.join(members.select("id", "n_shingles"), "id"), words, percent)
-        groups = linked(crowded_pairs(stored(rare.join(members, "id"), "rare"), percent))
+        groups = linked(crowded_pairs(members, stored(rare, "rare"), percent))
     found = groups.select(F.col("node").alias("doc_id"), "component")
     return (sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
