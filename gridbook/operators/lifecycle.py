@@ -314,22 +314,25 @@ PATCHABLE_COLUMNS = {"start_date": "date", "end_date": "date", "meter_num": "str
                      "cust_id": "bigint"}
 # One patch item: [column] = 'quoted text' or a bare number.
 PATCH_ITEM = r"\[([^\]]*)\]\s*=\s*('[^']*'|-?[0-9]+(\.[0-9]+)?)"
-# What may stand around the items.
-PATCH_GAP = r"^[\s,;]+|[\s,;]+$"
+# What may stand around the items, once each of them is replaced by the mark: commas in between.
+PATCH_MARK = "\u0001"
+PATCH_FRAME = rf"^[\s,;]*{PATCH_MARK}(\s*,[\s,]*{PATCH_MARK})*[\s,;]*$"
 
 
 def parse_patch(change_value: Column) -> Column:
     """Array of (column_name, new_value) structs of a patch text; empty when no item is well formed.
 
-    Text left over beside well-formed items comes last, without a column name, so that no malformed item is lost.
+    Text left over beside well-formed items comes last, without a column name, so that no malformed item is lost;
+    so does the text between items that no comma separates.
     """
     items = F.regexp_extract_all(change_value, F.lit(PATCH_ITEM), 0)
-    rest = F.regexp_replace(F.regexp_replace(change_value, PATCH_ITEM, ""), PATCH_GAP, "")
+    frame = F.regexp_replace(change_value, PATCH_ITEM, PATCH_MARK)
+    rest = F.trim(F.replace(frame, F.lit(PATCH_MARK), F.lit("")))
     malformed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), rest.alias("new_value")))
     parsed = F.transform(items, lambda it: F.struct(
         F.regexp_extract(it, r"^\[([^\]]*)\]", 1).alias("column_name"),
         F.regexp_replace(F.regexp_extract(it, r"=\s*(.*)$", 1), r"^'(.*)'$", "$1").alias("new_value")))
-    return F.when((F.size(items) > 0) & (rest != ""), F.concat(parsed, malformed)).otherwise(parsed)
+    return F.when((F.size(items) > 0) & ~frame.rlike(PATCH_FRAME), F.concat(parsed, malformed)).otherwise(parsed)
 
 
 def patch_value_valid(column_name: Column, new_value: Column) -> Column:

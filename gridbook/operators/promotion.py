@@ -290,19 +290,24 @@ def account_candidates(ord_accounts: DataFrame, accounts: DataFrame, parties: Pa
     else:
         m = m.withColumn("cust_id", F.col("account_cust_id")).withColumns(
             {c: F.lit(None).cast("bigint") for c in ("signatory_ord_contact_id", "bank_contract_id")})
+    # An upgrade may be sold together with the order that creates its account.
+    complete = F.lit(parties is None) | (F.col("cust_id").isNotNull() & F.col("signatory_ord_contact_id").isNotNull())
+    plain = F.coalesce(F.col("sale_type") != "GREEN_UPGRADE", F.lit(True))
+    creating = m.where(F.col("match_account_id").isNull() & plain & complete).select(*KEY).distinct().withColumn("_creating", F.lit(True))
+    m = m.join(creating, KEY, "left").withColumn("created_in_run", F.col("_creating").isNotNull())
     tax = F.coalesce("tax_rate", F.lit(0).cast("decimal(18,6)"))
     return m.select("ord_account_id", "ord_cust_id", "cust_id", "match_account_id", "account_status", "green_rate_code", "cancel_date",
                     "sale_type", "hold_type", "signup_date", F.to_date("verif_ts").alias("verif_date"), "csr_id",
                     "contract_id", "same_call_green_upgrade_flag", "tax_district", tax.alias("tax_rate"),
                     "signatory_ord_contact_id", "bank_contract_id", "bank_type", "bank_account", "bank_account_name", "utility_code",
-                    "esco_code", "commodity", "facility", "meter_num", "account_num_key", F.lit(parties is not None).alias("checked"))
+                    "esco_code", "commodity", "facility", "meter_num", "account_num_key", F.lit(parties is not None).alias("checked"), "created_in_run")
 
 
 def account_disposition(candidates: DataFrame) -> DataFrame:
     """Classify each ready order as create, resubmit, upgrade, retain, winback, resell, duplicate or review.
 
     First match wins: unknown customer or signatory -> review; no account ->
-    create (review for an upgrade); ENROLL_REJECTED -> resubmit (review for
+    create (for an upgrade: upgrade if another order creates the account, else review); ENROLL_REJECTED -> resubmit (review for
     an upgrade); live and upgrade -> upgrade (review when already green);
     ACTIVE and retention -> retain; other live -> duplicate; cancelled and
     upgrade -> review; cancelled with a cancel date on or after signup ->
@@ -318,7 +323,7 @@ def account_disposition(candidates: DataFrame) -> DataFrame:
         F.when(F.col("checked") & F.col("cust_id").isNull(), F.lit("NO_CUSTOMER")),
         F.when(F.col("checked") & F.col("signatory_ord_contact_id").isNull(), F.lit("NO_SIGNATORY"))))
     outcome = (F.when(F.size(errors) > 0, F.lit("REVIEW"))
-               .when(F.col("match_account_id").isNull(), F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("CREATE")))
+               .when(F.col("match_account_id").isNull(), F.when(~upgrade, F.lit("CREATE")).when(F.col("created_in_run"), F.lit("UPGRADE")).otherwise(F.lit("REVIEW")))
                .when(st == "ENROLL_REJECTED", F.when(upgrade, F.lit("REVIEW")).otherwise(F.lit("RESUBMIT")))
                .when(live & upgrade, F.when(F.col("green_rate_code").isNotNull(), F.lit("REVIEW")).otherwise(F.lit("UPGRADE")))
                .when((st == "ACTIVE") & (sale == "RETENTION"), F.lit("RETAIN"))
@@ -348,19 +353,19 @@ def default_green_rate(commodity: Column) -> Column:
     return F.concat(F.lit("GREEN_"), commodity)
 
 
-def account_green_upgrade(ord_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_green_upgrade(ord_accounts: DataFrame, accounts: DataFrame, parties: PartyTables | None = None) -> DataFrame:
     """Live accounts sold a green upgrade get the green rate and a rate-change flag.
 
     Upgrades already on a green rate go to review (ALREADY_GREEN).  An upgrade
     whose account key matches no account yet may match an account that a
     plain order of the same run creates; it upgrades that new account.
     """
-    disp = account_disposition(account_candidates(ord_accounts, accounts))
-    upgrades = disp.where(F.col("outcome") == "UPGRADE").select(
+    cand = account_candidates(ord_accounts, accounts, parties)
+    sold = account_disposition(cand).where(F.col("outcome") == "UPGRADE")
+    upgrades = sold.where(F.col("match_account_id").isNotNull()).select(
         F.col("match_account_id").alias("account_id"), "ord_account_id", F.lit(False).alias("new_account"))
     # second phase: upgrades with no account, matched to accounts created by this run
-    cand = account_candidates(ord_accounts, accounts)
-    orphan = cand.where(F.col("match_account_id").isNull() & F.coalesce(F.col("sale_type") == "GREEN_UPGRADE", F.lit(False)))
+    orphan = cand.join(sold.where(F.col("match_account_id").isNull()).select("ord_account_id"), "ord_account_id", "left_semi")
     created = account_create(ord_accounts, accounts).accounts.select(
         "utility_code", "esco_code", "commodity", F.col("account_num").alias("account_num_key"),
         F.col("account_id").alias("new_account_id"))
@@ -376,7 +381,7 @@ def account_green_upgrade(ord_accounts: DataFrame, accounts: DataFrame) -> DataF
                     F.lit(True).alias("need_rate_change_flag"), F.col("o.new_account").alias("new_account")))
 
 
-def account_reactivate(ord_accounts: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_reactivate(ord_accounts: DataFrame, accounts: DataFrame, parties: PartyTables | None = None) -> DataFrame:
     """Retain, win back or resell accounts from ready orders by the disposition table (newest order per account).
 
     Retention of an ACTIVE account keeps its status; a cancelled account is
@@ -385,7 +390,7 @@ def account_reactivate(ord_accounts: DataFrame, accounts: DataFrame) -> DataFram
     takes the order's verification and signup dates, and a cancelled account
     takes the order's contract; winbacks and resales also take its rep.
     """
-    disp = account_disposition(account_candidates(ord_accounts, accounts))
+    disp = account_disposition(account_candidates(ord_accounts, accounts, parties))
     r = disp.where(F.col("outcome").isin("RETAIN", "WINBACK", "RESELL"))
     best = r.groupBy("match_account_id").agg(F.max_by(F.struct(*[c for c in r.columns if c != "match_account_id"]),
                                                      "ord_account_id").alias("o"))
@@ -418,26 +423,31 @@ def account_promotion_run(ord_accounts: DataFrame, accounts: DataFrame, parties:
     creates = cand.join(disp.where(F.col("outcome") == "CREATE").select("ord_account_id"), "ord_account_id", "left_semi")
     first = creates.groupBy(*KEY).agg(F.min("ord_account_id").alias("_first"))
     base = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0)).alias("_base"))
+    # Upgrades of accounts that this run creates.
+    added = (disp.where((F.col("outcome") == "UPGRADE") & F.col("match_account_id").isNull()).select("ord_account_id")
+             .join(cand.select("ord_account_id", *KEY), "ord_account_id").join(first, KEY).crossJoin(F.broadcast(base))
+             .select("ord_account_id", (F.col("_base") + F.col("_first")).alias("_upgraded_account")))
+    green = added.select(F.col("_upgraded_account").alias("new_account_id")).distinct().withColumn("_green", F.lit(True))
     new = (creates.join(first, KEY).crossJoin(F.broadcast(base))
            .withColumn("new_account_id", F.when(F.col("ord_account_id") == F.col("_first"),
                                                 F.col("_base") + F.col("ord_account_id")))
-           .withColumn("created_for", F.col("_base") + F.col("_first")))
+           .withColumn("created_for", F.col("_base") + F.col("_first")).join(green, "new_account_id", "left"))
     new_accounts = new.where(F.col("new_account_id").isNotNull()).select(
         F.col("new_account_id").alias("account_id"), "utility_code", "esco_code", "commodity",
         F.col("account_num_key").alias("account_num"),
         F.concat(F.col("new_account_id").cast("string"), F.lit("00000")).alias("esco_account_num"),
         F.when(F.col("hold_type").isNotNull(), F.lit("HOLD")).otherwise(F.lit("SENT_ESCO")).alias("status"),
         "verif_date", as_of_ts(as_of).alias("updated_ts"), "cust_id", "facility", "meter_num",
-        F.when(F.col("sale_type") == "GREEN_NEW", default_green_rate(F.col("commodity"))).alias("green_rate_code"),
-        F.lit(False).alias("need_rate_change_flag"), F.lit(False).alias("force_history_flag"), "bank_contract_id", "ord_account_id")
+        F.when((F.col("sale_type") == "GREEN_NEW") | F.col("_green"), default_green_rate(F.col("commodity"))).alias("green_rate_code"),
+        F.coalesce("_green", F.lit(False)).alias("need_rate_change_flag"), F.lit(False).alias("force_history_flag"), "bank_contract_id", "ord_account_id")
     outcome = disp.join(new.select("ord_account_id", "new_account_id", "created_for"), "ord_account_id", "left")
     status = (F.when((F.col("outcome") == "CREATE") & F.col("new_account_id").isNull(), F.lit("DUPLICATE_NEW"))
               .otherwise(F.col("new_order_status")))
     created_status = F.when(F.col("new_account_id").isNotNull(),
                             F.when(F.col("_hold").isNotNull(), F.lit("HOLD")).otherwise(F.lit("SENT_ESCO")))
     holds = creates.select("ord_account_id", F.col("hold_type").alias("_hold"))
-    orders = outcome.join(holds, "ord_account_id", "left").select(
-        "ord_account_id", "outcome", F.coalesce("match_account_id", "created_for").alias("account_id"),
+    orders = outcome.join(holds, "ord_account_id", "left").join(added, "ord_account_id", "left").select(
+        "ord_account_id", "outcome", F.coalesce("match_account_id", "created_for", "_upgraded_account").alias("account_id"),
         F.coalesce(created_status, F.col("new_account_status")).alias("new_account_status"),
         status.alias("new_order_status"), "errors")
     upgrade = F.col("outcome") == "UPGRADE"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.common import CANCEL_TYPE_STATUSES, LIVE_OR_PENDING_STATUSES
-from gridbook.operators.lifecycle import INBOX_FILE_TYPES, PATCH_GAP, PATCH_ITEM, PATCHABLE_COLUMNS
+from gridbook.operators.lifecycle import INBOX_FILE_TYPES, PATCH_FRAME, PATCH_ITEM, PATCH_MARK, PATCHABLE_COLUMNS
 
 STATE = ["status", "start_date", "end_date", "cancel_date", "utility_cancelled_flag", "suspension_status",
          "suspension_date", "dual_billing_date", "billing_type", "meter_num", "cust_id", "need_rate_change_flag"]
@@ -73,8 +73,8 @@ def parse_patch_items(text: str | None) -> list[tuple[str, str]]:
         if value.startswith("'") and value.endswith("'"):
             value = value[1:-1]
         out.append((m.group(1), value))
-    rest = re.sub(PATCH_GAP, "", _ITEM.sub("", text or ""))
-    return [*out, ("", rest)] if out and rest else out
+    frame = _ITEM.sub(PATCH_MARK, text or "")
+    return [*out, ("", frame.replace(PATCH_MARK, "").strip())] if out and not re.match(PATCH_FRAME, frame) else out
 
 
 def _patch_valid(col: str, value: str) -> bool:

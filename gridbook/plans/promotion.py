@@ -65,13 +65,13 @@ def account_disposition(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def account_green_upgrade(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Accounts that receive a green rate from an upgrade order."""
     t = Tables(spark, snapshot_dir)
-    return P.account_green_upgrade(t.ord_accounts, t.accounts)
+    return P.account_green_upgrade(t.ord_accounts, t.accounts, _parties(t))
 
 
 def account_reactivate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Accounts retained, won back or resold by a ready order."""
     t = Tables(spark, snapshot_dir)
-    return P.account_reactivate(t.ord_accounts, t.accounts)
+    return P.account_reactivate(t.ord_accounts, t.accounts, _parties(t))
 
 
 def account_promotion_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:

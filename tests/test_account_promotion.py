@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gridbook.operators.promotion import PartyTables, account_promotion_run
+from gridbook.operators.promotion import PartyTables, account_green_upgrade, account_promotion_run
 from gridbook.plans import promotion
 from gridbook.sources import Tables
 from tests.tables import make
@@ -71,3 +71,19 @@ def test_written_tables(spark, data_root, tmp_path):
     after = spark.read.parquet(f"{tmp_path}/accounts.parquet")
     assert after.where("cust_id is null or facility is null").count() == 0
     assert after.count() == after.select("account_id").distinct().count() > Tables(spark, source).accounts.count()
+
+
+def test_upgrade_sold_with_the_order_that_creates_its_account(spark):
+    key = {"utility_code": "U1", "esco_code": "E1", "commodity": "GAS", "facility": "RESI", "account_num": "A1", "status": "SEND_ESCO"}
+    orders = make(spark, "ord_accounts", [key | {"ord_account_id": 1, "ord_cust_id": 7, "sale_type": "NEW_SALE"},
+                                          key | {"ord_account_id": 2, "ord_cust_id": 7, "sale_type": "GREEN_UPGRADE"}])
+    accounts = make(spark, "accounts", [])
+    parties = PartyTables(make(spark, "ord_customers", [{"ord_cust_id": 7, "cust_id": 70}]),
+                          make(spark, "ord_contacts", [{"ord_contact_id": 3, "ord_cust_id": 7, "contact_type": "WL"}]),
+                          make(spark, "contracts", []), make(spark, "bank_contract", []))
+    run = account_promotion_run(orders, accounts, parties)
+    created, = run.accounts.collect()
+    assert (created.green_rate_code, created.need_rate_change_flag) == ("GREEN_GAS", True)
+    assert {r.ord_account_id: (r.outcome, r.account_id) for r in run.orders.collect()} == {1: ("CREATE", created.account_id), 2: ("UPGRADE", created.account_id)}
+    upgraded, = account_green_upgrade(orders, accounts, parties).collect()
+    assert (upgraded.ord_account_id, upgraded.green_rate_code, upgraded.new_account) == (2, "GREEN_GAS", True)

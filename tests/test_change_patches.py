@@ -10,6 +10,8 @@ PATCHES = {
     "[end_date] = '2024-05-01', [meter_num] = 'M1'": True,
     "[end_date] = '2024-05-01', [meter_num] = M1": False,
     "[cust_id] = 12;": True,
+    "[end_date] = '2024-05-01'; [meter_num] = 'M1'": False,
+    "[end_date] = '2024-05-01' [meter_num] = 'M1'": False,
     "[cust_id] = 12345678901234567890": False,
     "meter": False,
 }
