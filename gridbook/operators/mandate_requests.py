@@ -145,7 +145,7 @@ def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: Data
     not one of the retailer's own (``blocked_accounts``).  An active mandate with the request's
     document key is reused.  Otherwise a mandate is created: NEW, or ACTIVE
     and signed when a supply contract (``contracts``: document_key,
-    contract_id, signed_date) already carries the key; the start is the
+    contract_id, signed_date) already carries the key and there is a signing date; the start is the
     signing date, else the run day.  Its bank is the customer's existing
     bank with that number, which the new document key refreshes, or a bank
     registered for it.
@@ -199,7 +199,7 @@ def mandate_create(requests: DataFrame, contacts: DataFrame, bank_contract: Data
     created = created.join(reg_ids, "bank_contract_id", "left").withColumn("bank_id", F.coalesce("_bank", "_reg_bank"))
     new_mandates = created.select(
         "bank_contract_id", "cust_id", "signatory_contact_id", F.col("_contract.contract_id").alias("contract_id"), "bank_id",
-        F.when(with_contract, F.lit("ACTIVE")).otherwise(F.lit("NEW")).alias("status"), "bank_type",
+        F.when(F.col("_signed").isNotNull(), F.lit("ACTIVE")).otherwise(F.lit("NEW")).alias("status"), "bank_type",
         F.lit("NEW").alias("sync_status"), F.col("_signed").alias("signed_date"), F.col("_start").alias("start_date"),
         F.lit(None).cast(T.DateType()).alias("end_date"), as_of_ts(as_of).alias("inserted_date"),
         F.lit(None).cast(T.TimestampNTZType()).alias("updated_date"), "document_key", "signatory_email", "signatory_name",

@@ -260,3 +260,16 @@ def test_mandate_create_reuse_defaults_and_banks(spark):
     assert new == {12: ("NEW", d(1998, 6, 5), "Ann Lee", "TAX1"), 13: ("NEW", d(1998, 5, 1), "Ann Lee", "TAX1")}
     assert [(r.bank_id, r.cust_id, r.bank_account) for r in out.new_banks.collect()] == [(6, 2, "IT00B2")]
     assert [(r.bank_id, r.new_status, r.document_key) for r in out.bank_changes.collect()] == [(5, "NEW", "DK2")]
+
+
+def test_only_signed_contracts_activate_mandates(spark):
+    contacts = spark.createDataFrame([(70, "Ann", "Lee", "TAX1")], "contact_id long, first_name string, last_name string, personal_tax_num string")
+    reqs = spark.createDataFrame(
+        [(i, 1, "SEPA_DD", f"IT00A{i}", "Ann Lee", 70, "ann@x.example", f"DK{i}") for i in (1, 2, 3)],
+        "request_id long, cust_id long, bank_type string, bank_account string, bank_account_name string, signatory_contact_id long, "
+        "signatory_email string, document_key string")
+    supply = make(spark, "contracts", [{"contract_id": 5, "document_key": "DK1", "signed_date": d(1998, 5, 1)}, {"contract_id": 6, "document_key": "DK2"}])
+    out = MR.mandate_create(reqs, contacts, make(spark, "bank_contract", []), make(spark, "banks", []), spark.createDataFrame([(1,)], "cust_id long"),
+                            ["IT00OWN"], supply, as_of=AS_OF)
+    new = {r.document_key: (r.contract_id, r.status, r.signed_date) for r in out.new_mandates.collect()}
+    assert new == {"DK1": (5, "ACTIVE", d(1998, 5, 1)), "DK2": (6, "NEW", None), "DK3": (None, "NEW", None)}
