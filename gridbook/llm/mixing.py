@@ -10,6 +10,7 @@ rare value does not scale down the rest.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -23,8 +24,7 @@ from gridbook.session import stored
 
 TOPICS = 8
 TOPIC_SAMPLE = 5000
-MOST_VALUES = 200
-REST = "(rest)"
+NAMED_VALUES = 200
 EVENNESS = 0.9
 KEPT = 0.8
 
@@ -44,7 +44,8 @@ def with_topics(docs: DataFrame, n_topics: int = TOPICS, sample_rows: int = TOPI
     picked = docs.where(F.length("text") > 0).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "topic-sample").withColumn("_words", _words()).where(F.size("_words") > 0)
     tokens = F.size("_words").cast("bigint")
-    if sample.limit(n_topics + 1).count() <= n_topics:
+    # Clustering needs clearly more distinct texts than centres; a table with fewer has one topic.
+    if sample.select("_words").distinct().limit(8 * n_topics).count() < 8 * n_topics:
         return words.select(*docs.columns, tokens.alias("_tokens"), F.lit("0").alias("_topic"))
     return model.fit(sample).transform(words).select(*docs.columns, tokens.alias("_tokens"), F.col("_cluster").cast("string").alias("_topic"))
 
@@ -95,31 +96,39 @@ def with_probability(docs: DataFrame, columns: Sequence[str], tokens: str, targe
     ``targets`` gives shares of the tokens by column and value; values without one share what is left as they do now.  A column
     without targets aims at its present shares to the power of ``evenness``, which lifts rare values.
     The sample holds the share ``kept`` of all tokens, or less if a share in ``targets`` cannot be met otherwise.
-    NULL is a value of its own.  Beyond the ``MOST_VALUES`` largest values of a column the others are mixed as one.
+    NULL is a value of its own.  The ``NAMED_VALUES`` largest values of a column and those in ``targets`` are raked one by one, all
+    others in classes of similar size (within a factor of two), with the target that they have together.
     """
-    cells = stored(docs.groupBy(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)]).agg(F.sum(tokens).cast("double").alias("tokens")), "cells")
-    values, goals = [], []
-    for i, column in enumerate(columns):
-        rows = cells.groupBy(f"v{i}").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), f"v{i}").limit(MOST_VALUES).collect()
-        wanted = dict((targets or {}).get(column, {}))
-        names = [*dict.fromkeys([*[r[0] for r in rows], *wanted]), REST]
-        values.append({v: k for k, v in enumerate(names)})
+    keys = [f"v{i}" for i in range(len(columns))]
+    cells = stored(docs.groupBy(*[_value(c).alias(k) for c, k in zip(columns, keys, strict=True)]).agg(F.sum(tokens).cast("double").alias("tokens")), "cells")
+    total = max(cells.agg(F.sum("tokens")).first()[0] or 0.0, 1e-300)
+    placed, values, goals, even = cells, [], [], []
+    for i, key in enumerate(keys):
+        wanted = {f"={v}": share for v, share in (targets or {}).get(columns[i], {}).items()}
+        sums = cells.groupBy(key).agg(F.coalesce(F.sum("tokens"), F.lit(0.0)).alias("n"))
+        largest = [f"={r[0]}" for r in sums.orderBy(F.desc("n"), key).limit(NAMED_VALUES).collect()]
+        value, size = F.concat(F.lit("="), key), F.floor(F.log2(F.greatest("n", F.lit(1.0)))).cast("string")
+        name = F.when(value.isin([*largest, *wanted]), value).otherwise(size).alias(f"name{i}")
+        named = stored(sums.select(key, name, "n"), "values")
+        aims = dict(named.groupBy(f"name{i}").agg(F.sum(F.pow(F.col("n") / total, F.lit(evenness)))).collect())  # the named ones and some sixty classes
+        placed = placed.join(named.drop("n"), key)
+        values.append({v: k for k, v in enumerate(dict.fromkeys([*aims, *wanted]))})
         goals.append(wanted)
-    place = lambda i: F.when(F.col(f"v{i}").isin(list(values[i])), F.col(f"v{i}")).otherwise(F.lit(REST)).alias(f"v{i}")
+        even.append(np.asarray([aims.get(v, 0.0) for v in values[i]]))
+    placed = stored(placed, "placed")
     table = np.zeros([len(v) for v in values])
-    grouped = cells.select(*[place(i) for i in range(len(columns))], "tokens").groupBy(*[f"v{i}" for i in range(len(columns))]).agg(F.sum("tokens"))
-    for *names, n in grouped.collect():  # bounded by the values kept above
+    for *names, n in placed.groupBy(*[f"name{i}" for i in range(len(columns))]).agg(F.sum("tokens")).collect():
         table[tuple(values[i][v] for i, v in enumerate(names))] = n or 0.0
     aims = []
     for i, wanted in enumerate(goals):
         shares = table.sum(axis=tuple(a for a in range(table.ndim) if a != i)) / max(table.sum(), 1e-300)
         if wanted:
-            named = np.asarray([v in wanted for v in values[i]])
+            given = np.asarray([v in wanted for v in values[i]])
             aim = np.asarray([wanted.get(v, 0.0) for v in values[i]])
-            free = np.where(named, 0.0, shares)
+            free = np.where(given, 0.0, shares)
             aims.append(aim + free * max(0.0, 1 - aim.sum()) / max(free.sum(), 1e-300))
         else:
-            aims.append(shares ** evenness)
+            aims.append(even[i])
     observed = table / max(table.sum(), 1e-300)
 
     def missed(sample: np.ndarray) -> float:
@@ -136,14 +145,12 @@ def with_probability(docs: DataFrame, columns: Sequence[str], tokens: str, targe
     ratio = np.divide(fitted * kept, observed, out=np.zeros_like(table), where=table > 0)
     names = [list(v) for v in values]
     rates = [(*[names[i][at] for i, at in enumerate(cell)], float(ratio[cell])) for cell in zip(*np.nonzero(table), strict=True)]
-    schema = ", ".join(f"_v{i} string" for i in range(len(columns)))
+    schema = ", ".join(f"name{i} string" for i in range(len(columns)))
     known = docs.sparkSession.createDataFrame(rates, f"{schema}, _probability double")
-    keyed = docs.withColumns({f"_w{i}": F.when(_value(c).isin(list(values[i])), _value(c)).otherwise(F.lit(REST)) for i, c in enumerate(columns)})
-    on = F.lit(True)
-    for i in range(len(columns)):
-        on = on & (F.col(f"_w{i}") == F.col(f"_v{i}"))
+    rated = placed.join(F.broadcast(known), [f"name{i}" for i in range(len(columns))]).select(*[F.col(k).alias(f"_{k}") for k in keys], "_probability")
+    on = reduce(Column.__and__, [_value(c) == F.col(f"_{k}") for c, k in zip(columns, keys, strict=True)])
     # Rows without tokens weigh nothing in any mix, so they stay.
-    return keyed.join(F.broadcast(known), on, "left").select(*docs.columns, F.coalesce("_probability", F.lit(1.0)).alias("_probability"))
+    return docs.join(rated, on, "left").select(*docs.columns, F.coalesce("_probability", F.lit(1.0)).alias("_probability"))
 
 
 def drawn(key: str = "doc_id") -> Column:
@@ -153,9 +160,13 @@ def drawn(key: str = "doc_id") -> Column:
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """A sample of ``docs`` (doc_id, text, source, lang) with the token shares of source, language and topic raked to ``targets``."""
-    rated = with_probability(with_topics(docs), ["source", "lang", "_topic"], "_tokens", targets)
-    return rated.where(drawn()).select(*docs.columns)
+    """A sample of ``docs`` (doc_id, text, source, lang) with the token shares of source, language and topic raked to ``targets``.
+
+    All columns stay, whatever their names.  An empty table stays empty.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source", "lang")
+    rated = with_probability(with_topics(packed), ["source", "lang", "_topic"], "_tokens", targets)
+    return rated.where(drawn()).select("row.*")
 
 
 def mix_documents(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_a_rare_source_does_not_shrink_the_sample(spark):
     assert found["_probability"].min() > 0.75
 
 
+def test_many_equal_sources_are_kept_alike(spark):
+    rows = [(i, f"s{i % 1000}", "en", 1000) for i in range(3000)]
+    found = with_probability(spark.createDataFrame(rows, "doc_id long, source string, lang string, n long"), ["source", "lang"], "n").toPandas()
+    assert found["_probability"].tolist() == pytest.approx([0.8] * 3000, abs=1e-3)
+
+
+def test_columns_with_internal_names(spark):
+    df = spark.createDataFrame([(i, f"a b {i % 7} c", "s", "en", i, "t", 0.5) for i in range(60)],
+                               "doc_id long, text string, source string, lang string, _cluster int, _topic string, _probability double")
+    rows = mixed(df).collect()
+    assert 30 < len(rows) < 60 and all((r["_cluster"], r["_topic"], r["_probability"]) == (r.doc_id, "t", 0.5) for r in rows)
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, None, None, 1), (1, None, None, None, 1), (2, "", "s", "en", 2), (None, "a b", "s", "en", 3), (4, "word " * 90_000, "s", "fr", 4)],
                                "doc_id long, text string, source string, lang string, _cluster int")
