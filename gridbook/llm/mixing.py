@@ -19,6 +19,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridbook.functions.common import bounded_broadcast
 from gridbook.llm.tables import read
 from gridbook.session import stored
 
@@ -150,7 +151,7 @@ def with_probability(docs: DataFrame, columns: Sequence[str], tokens: str, targe
     rated = placed.join(F.broadcast(known), [f"name{i}" for i in range(len(columns))]).select(*[F.col(k).alias(f"_{k}") for k in keys], "_probability")
     on = reduce(Column.__and__, [_value(c) == F.col(f"_{k}") for c, k in zip(columns, keys, strict=True)])
     # Rows without tokens weigh nothing in any mix, so they stay.
-    return docs.join(rated, on, "left").select(*docs.columns, F.coalesce("_probability", F.lit(1.0)).alias("_probability"))
+    return docs.join(bounded_broadcast(rated, 100_000), on, "left").select(*docs.columns, F.coalesce("_probability", F.lit(1.0)).alias("_probability"))
 
 
 def drawn(key: str = "doc_id") -> Column:
