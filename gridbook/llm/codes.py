@@ -2,7 +2,8 @@
 
 Iterative quantisation learns rotations under which the signs of a vector's components lose
 little: it alternates between taking the signs and solving for the rotation that fits
-them best.  The code of a vector is cut into substrings, each the key of one hash table.
+them best.  The vectors' mean is taken off first, so that each sign splits them evenly even if
+they all point much the same way.  The code of a vector is cut into substrings, each the key of one hash table.
 Vectors that share a key and whose whole codes are close in Hamming distance fall into one
 group, and within the groups the original vectors decide.
 """
@@ -22,7 +23,8 @@ from gridbook.llm.vectors import good_vectors, matrix, usable
 from gridbook.session import stored
 
 SAMPLE = 10_000
-TABLES = 24
+FEWEST_TABLES, MOST_TABLES = 24, 128
+MISSED = 0.01  # share of the pairs exactly at the threshold that may share no key
 CODE_BITS = 256
 BLOCK = 2048
 
@@ -42,20 +44,47 @@ def learn_rotations(sample: np.ndarray, n: int, steps: int = 25) -> np.ndarray:
     return np.stack(out)
 
 
-def table_bits(n_vectors: int) -> int:
-    """Substring length that leaves few unrelated vectors in a bucket."""
-    return int(np.clip(np.ceil(np.log2(max(n_vectors, 2))), 12, 32))
+def flip_rate(residuals: np.ndarray, threshold: float) -> float:
+    """How often a sign differs between two unit vectors whose cosine is ``threshold``, after the mean is taken off.
+
+    The angle between two vectors grows as their common part goes; short residuals, where it grows most, decide.
+    """
+    if threshold >= 1:
+        return 0.0
+    square = max(float(np.quantile(np.square(residuals).sum(axis=1), 0.1)), 1e-12)
+    return float(np.arccos(np.clip(1 - (1 - threshold) / square, 0.5, 1)) / np.pi)
+
+
+def table_plan(n_vectors: int, flips: float) -> tuple[int, int]:
+    """Key length and number of tables.
+
+    A key is long enough to leave few unrelated vectors in a bucket, and the longer the keys, the more tables it takes for
+    all but ``MISSED`` of the pairs to share one.  Where that would be too many tables, the keys are shorter and the buckets fuller.
+    """
+    bits = int(np.clip(np.ceil(np.log2(max(n_vectors, 2))), 12, 32))
+    needed = lambda k: int(np.ceil(np.log(MISSED) / np.log1p(-min((1 - flips) ** k, 1 - 1e-9))))
+    while bits > 8 and needed(bits) > MOST_TABLES:
+        bits -= 1
+    return bits, max(FEWEST_TABLES, needed(bits))
 
 
-def codes_of(unit: np.ndarray, rotations: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys (n, TABLES) and packed codes (n, CODE_BITS / 64) of unit vectors."""
-    signs = np.concatenate([unit @ r >= 0 for r in rotations], axis=1)
+def codes_of(residuals: np.ndarray, rotations: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys (n, tables) and packed codes (n, CODE_BITS / 64) of unit vectors less their mean."""
+    signs = np.concatenate([residuals @ r >= 0 for r in rotations], axis=1)
     weights = 1 << np.arange(bits, dtype=np.int64)
-    keys = np.stack([signs[:, t * bits: (t + 1) * bits] @ weights for t in range(TABLES)], axis=1)
+    keys = np.stack([signs[:, t * bits: (t + 1) * bits] @ weights for t in range(tables)], axis=1)
     code = np.ascontiguousarray(np.packbits(signs[:, :CODE_BITS], axis=1)).view(np.uint64)
     return keys, code
 
 
+def _within(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
+    """Which codes of ``a`` (rows) and ``b`` (columns) differ in at most ``radius`` bits."""
+    differing = np.zeros((len(a), len(b)), dtype=np.uint16)
+    for word in range(a.shape[1]):
+        differing += np.bitwise_count(a[:, None, word] ^ b[None, :, word])
+    return differing <= radius
+
+
 def near_leaders(radius: int):
     """A pass over rows sorted by table and key: links each row to the earlier leaders of its bucket within ``radius``.
 
@@ -77,20 +106,24 @@ def near_leaders(radius: int):
                     at += 1
                 while at < end:
                     stop = min(end, at + BLOCK)
-                    near = np.bitwise_count(code[at:stop, None] ^ leaders[None]).sum(axis=2) <= radius
+                    near = _within(code[at:stop], leaders, radius)
+                    led = near.any(axis=1)
+                    if not led.all():
+                        # Rows without a leader become one in turn, unless one of this block has come near enough.
+                        alone = np.flatnonzero(~led)
+                        close = _within(code[at + alone], code[at:stop], radius)
+                        chosen = []
+                        for i, row in enumerate(alone.tolist()):
+                            if not led[row]:
+                                chosen.append(i)
+                                led |= close[i]
+                        leaders = np.concatenate([leaders, code[at + alone[chosen]]])
+                        ids = np.concatenate([ids, vec[at + alone[chosen]]])
+                        near = np.concatenate([near, close[chosen].T], axis=1)
                     row, leader = np.nonzero(near)
                     found_a.append(vec[at:stop][row])
                     found_b.append(ids[leader])
-                    alone = np.flatnonzero(~near.any(axis=1))
-                    if not len(alone):
-                        at = stop
-                        continue
-                    # The first row without a leader becomes one; go on behind it.
-                    at += int(alone[0]) + 1
-                    cut = int(alone[0])
-                    keep = row <= cut
-                    found_a[-1], found_b[-1] = found_a[-1][keep], found_b[-1][keep]
-                    leaders, ids = np.concatenate([leaders, code[at - 1: at]]), np.append(ids, vec[at - 1])
+                    at = stop
             a = np.concatenate(found_a) if found_a else np.empty(0, np.int64)
             b = np.concatenate(found_b) if found_b else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -98,30 +131,34 @@ def near_leaders(radius: int):
     return scan
 
 
-def coarse_groups(vectors: DataFrame, radius: int = 56) -> DataFrame:
+def coarse_groups(vectors: DataFrame, threshold: float) -> DataFrame:
     """(vec_id, group) of the ``vectors`` (vec_id, vector) that share a bucket with a near code."""
     spark = vectors.sparkSession
     n = vectors.count()
-    # The rotations are fitted on a bounded sample, the same for every run; all vectors are coded.
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
-    sample = matrix(picked.column(0).combine_chunks())
     if n < 2:
         return spark.createDataFrame([], "vec_id bigint, group bigint")
+    # Mean and rotations are fitted on a bounded sample, the same for every run; all vectors are coded.
+    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
+    sample = matrix(picked.column(0).combine_chunks())
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    bits = table_bits(n)
-    rotations = learn_rotations(sample, -(-max(TABLES * bits, CODE_BITS) // sample.shape[1]))
+    mean = sample.mean(axis=0)
+    flips = flip_rate(sample - mean, threshold)
+    bits, tables = table_plan(n, flips)
+    rotations = learn_rotations(sample - mean, -(-max(tables * bits, CODE_BITS) // sample.shape[1]))
+    # The expected number of differing bits at the threshold, and a margin of four standard deviations.
+    radius = int(np.ceil(CODE_BITS * flips + 4 * np.sqrt(CODE_BITS * flips * (1 - flips))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            vector = matrix(batch.column(1))
-            keys, code = codes_of(vector / np.linalg.norm(vector, axis=1, keepdims=True), rotations, bits)
-            packed = np.repeat(code, TABLES, axis=0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.tile(np.arange(TABLES, dtype=np.int32), len(keys))), pa.array(keys.reshape(-1)),
-                 pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), TABLES)),
-                 pa.array([row.tobytes() for row in packed], pa.binary())], ["table", "key", "vec_id", "code"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(start, BLOCK)
+                vector = matrix(batch.column(1))
+                keys, code = codes_of(vector / np.linalg.norm(vector, axis=1, keepdims=True) - mean, rotations, bits, tables)
+                packed = np.repeat(np.array([row.tobytes() for row in code], dtype=object), tables)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.tile(np.arange(tables, dtype=np.int32), len(keys))), pa.array(keys.reshape(-1)),
+                     pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), tables)),
+                     pa.array(packed, pa.binary())], ["table", "key", "vec_id", "code"])
 
     order = ["table", "key", "vec_id"]
     rows = vectors.select("vec_id", "vector").mapInArrow(encode, "table int, key bigint, vec_id bigint, code binary")
@@ -172,7 +209,7 @@ def near_embeddings(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
     """
     good = stored(good_vectors(embeddings), "vectors")
     unique = stored(good.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "unique")
-    groups = stored(coarse_groups(unique), "groups")
+    groups = stored(coarse_groups(unique, threshold), "groups")
     # A large group is cut into blocks, and each pair of blocks is one comparison.
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     rows = (unique.join(groups, "vec_id").join(stored(sizes, "sizes"), "group")

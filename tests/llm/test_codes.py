@@ -3,7 +3,7 @@
 import numpy as np
 
 from gridbook.llm import codes
-from gridbook.llm.codes import group_embeddings, learn_rotations, near_embeddings
+from gridbook.llm.codes import coarse_groups, codes_of, flip_rate, group_embeddings, learn_rotations, near_embeddings, table_plan
 
 
 def brute_force(vectors, threshold=0.95):
@@ -51,6 +51,43 @@ def test_all_pairs_with_copies_and_unusable_rows(spark, monkeypatch):
     assert near_embeddings(df.limit(0)).count() == 0
 
 
+def unit(x):
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def pairs_at(cosine, n, rng, common=0.0, dim=64):
+    """``n`` pairs of unit vectors with this cosine; ``common`` is the mean cosine between vectors of different pairs."""
+    x = unit(rng.standard_normal((n, dim)) / np.sqrt(dim) * np.sqrt(1 - common) + np.sqrt(common) * np.eye(dim)[0])
+    side = rng.standard_normal((n, dim))
+    side = unit(side - (side * x).sum(axis=1, keepdims=True) * x)
+    return x, cosine * x + np.sqrt(1 - cosine ** 2) * side
+
+
+def test_pairs_share_a_key_however_long_the_keys():
+    rng = np.random.default_rng(3)
+    for common, vectors in ((0.0, 1 << 14), (0.0, 1 << 24), (0.0, 1 << 28), (0.7, 1 << 24)):
+        a, b = pairs_at(0.95, 3000, rng, common)
+        mean = a.mean(axis=0)
+        bits, tables = table_plan(vectors, flip_rate(a - mean, 0.95))
+        assert common or bits == np.log2(vectors)
+        rotations = learn_rotations(a - mean, -(-max(tables * bits, codes.CODE_BITS) // 64), steps=5)
+        keys = [codes_of(x - mean, rotations, bits, tables)[0] for x in (a, b)]
+        assert (keys[0] == keys[1]).any(axis=1).mean() >= 0.95
+
+
+def test_vectors_with_a_common_direction_stay_apart(spark):
+    rng = np.random.default_rng(4)
+    a, b = pairs_at(0.96, 100, rng, common=0.74)
+    x = np.concatenate([pairs_at(1.0, 3000, rng, common=0.74)[0], a, b])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    groups = coarse_groups(df.withColumnRenamed("embedding", "vector"), 0.95)
+    assert groups.groupBy("group").count().agg({"count": "max"}).first()[0] < 300
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_embeddings(df).collect()}
+    expected = brute_force(dict(enumerate(x)))
+    assert sum(got[i] == expected[i] for i in range(3000, 3200)) >= 190
+    assert all(got[i][0] <= expected[i][0] for i in expected)
+
+
 def test_embeddings(spark, small):
     vectors = {r.vec_id: np.asarray(r.embedding) for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()}
     rows = group_embeddings(spark, small).collect()
