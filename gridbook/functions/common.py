@@ -94,6 +94,11 @@ def with_settings(df: DataFrame, market_settings: DataFrame, columns: Iterable[s
     return df.join(s, ["esco_code", "utility_code", "commodity"], "left")
 
 
+def spare_prefix(df: DataFrame) -> str:
+    """Underscores that start no column of ``df``, for helper columns beside columns of any name."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+
+
 def flag(col: str) -> Column:
     """A nullable boolean read as false when NULL."""
     return F.coalesce(F.col(col), F.lit(False))

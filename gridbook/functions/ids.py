@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridbook.functions.common import spare_prefix
 from gridbook.session import stored
 
 # Key values per bucket; the offsets hold one row per bucket.
@@ -27,18 +28,19 @@ def number_rows(df: DataFrame, groups: list[str], buckets: list[Column], order_c
     inside a bucket.  The buckets must be deterministic values of the row and
     should spread a large group.  NULLs count as ordinary values, sorted first.
     """
-    named = [f"_b{i}" for i in range(len(buckets))]
+    own = spare_prefix(df)
+    named = [f"{own}b{i}" for i in range(len(buckets))]
     cells = [*groups, *named]
     tagged = df.withColumns(dict(zip(named, buckets, strict=True)))
     earlier = Window.partitionBy(*groups).orderBy(*named).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tagged.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n")).select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cells)],
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cells)])
+    offsets = tagged.groupBy(*cells).agg(F.count(F.lit(1)).alias(f"{own}n")).select(
+        *[F.col(c).alias(f"{own}k{i}") for i, c in enumerate(cells)],
+        F.coalesce(F.sum(f"{own}n").over(earlier), F.lit(0)).alias(f"{own}offset"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{own}k{i}")) for i, c in enumerate(cells)])
     inside = F.row_number().over(Window.partitionBy(*cells).orderBy(*order_cols))
-    return (tagged.withColumn("_in", inside).join(offsets, same)
-            .withColumn(out_col, (F.col("_offset") + F.col("_in")).cast("bigint"))
-            .drop("_in", "_offset", *named, *[f"_k{i}" for i in range(len(cells))]))
+    return (tagged.withColumn(f"{own}in", inside).join(offsets, same)
+            .withColumn(out_col, (F.col(f"{own}offset") + F.col(f"{own}in")).cast("bigint"))
+            .drop(f"{own}in", f"{own}offset", *named, *[f"{own}k{i}" for i in range(len(cells))]))
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], out_col: str = "position", bucket_by: str | None = None,
