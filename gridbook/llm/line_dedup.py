@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridbook.functions.common import spare_prefix
 from gridbook.llm.tables import as_bytes, read
 from gridbook.session import stored
 
@@ -153,8 +154,11 @@ def kept_lines(text: bytes, keep: bytes | None) -> tuple[int, bytes]:
 
 
 def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    found = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    return docs.join(found, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key")
+    """``docs`` with two more columns at the end: the number of dropped lines and the bitmap, NULL where no line is dropped."""
+    own = spare_prefix(docs)
+    found = bitmaps.select(*[F.col(c).alias(own + c) for c in ("doc_id", "text_key", "n_dropped", "keep")])
+    return docs.join(found, (F.col("doc_id") == F.col(f"{own}doc_id")) & (F.xxhash64("text") == F.col(f"{own}text_key")), "left").drop(
+        f"{own}doc_id", f"{own}text_key")
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -166,12 +170,12 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = list(batch.columns[: len(names)])
-            keep = batch.column(len(names)).to_pylist()
+            keep = batch.column(len(names) + 1).to_pylist()
             texts = columns[at].cast(pa.binary()).to_pylist()
             columns[at] = pa.array([t if k is None else kept_lines(t, k)[1] for t, k in zip(texts, keep, strict=True)], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    changed = joined.select(*names, "_keep").mapInArrow(apply, docs.schema)
+    changed = joined.mapInArrow(apply, docs.schema)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else changed
 
 
@@ -186,5 +190,5 @@ def deduplicate_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
                 [batch.column(0), pa.array([n for n, _ in kept], pa.int64()), batch.column(2).fill_null(0),
                  pa.array([hashlib.sha256(t).hexdigest() for _, t in kept], pa.string())], ["doc_id", "n_lines", "n_dropped", "kept_sha256"])
 
-    return _with_bitmaps(docs, keep_bitmaps(docs)).select("doc_id", "text", "_dropped", "_keep").mapInArrow(
+    return _with_bitmaps(docs, keep_bitmaps(docs)).mapInArrow(
         digest, "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string")

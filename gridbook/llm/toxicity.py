@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridbook.functions.common import spare_prefix
 from gridbook.llm.tables import as_bytes, read
 from gridbook.session import stored
 
@@ -139,7 +140,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     """Fit on at most ``per_class`` toxic and as many clean documents of ``docs`` (doc_id, text), marked by ``labels`` (doc_id, toxic).
 
     Half of the sample teaches the lexicon, three tenths the trees and a fifth the calibration.  Weights restore the
-    classes' shares among all labels.
+    classes' shares among all labels.  Without documents or labels of both classes, every text gets the share of toxic labels
+    (one half if there are none).
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -170,7 +172,8 @@ def held_out(doc_id: Column) -> Column:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """The documents that score below ``reject_from``."""
-    return model.score(docs, "_toxicity").where(F.col("_toxicity") < reject_from).select(*docs.columns)
+    score = f"{spare_prefix(docs)}toxicity"
+    return model.score(docs, score).where(F.col(score) < reject_from).drop(score)
 
 
 def score_documents(spark: SparkSession, snapshot_dir: str) -> DataFrame:

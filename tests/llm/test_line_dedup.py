@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     assert sorted(((r.doc_id or 0), r.text, r.n_chars, r.position) for r in out if r.text is not None and r.position) == [
         (0, line, len(line), "d"), (1, "x", 1, "a"), (2, "", 0, "b"), *[(3, f"y\n{line}\n{line}", 2 + 2 * len(line) + 1, "c")] * 2]
     assert len(out) == len(rows) and without_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    line = "this line stands in every one of the documents"
+    names = ["doc_id", "text", "_keep", "_doc", "_key", "_dropped", "__keep", "n_dropped", "keep", "text_key"]
+    df = spark.createDataFrame([(i, f"{line}\n{i}", *[f"{c}{i}" for c in names[2:]]) for i in range(60)], names)
+    out = without_repeated_lines(df)
+    assert out.columns == names
+    assert sorted(map(tuple, out.collect())) == [
+        (i, f"{line}\n{i}" if i == 59 else str(i), *[f"{c}{i}" for c in names[2:]]) for i in range(60)]

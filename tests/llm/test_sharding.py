@@ -40,3 +40,13 @@ def test_documents(spark, small):
         data = (texts[r.doc_id] or "").encode()
         assert (r.size, r.text_crc32, r.law) == (len(data) + 8, zlib.crc32(data), "key")
         assert r.grown_shard in (r.shard, 24)
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    names = ["key", "_in", "_b0", "_n", "_offset", "__in"]
+    df = spark.createDataFrame([(i, *[f"{c}{i}" for c in names[1:]]) for i in range(60)], names)
+    rows = shard_records(df, "key", [1.0] * 3).collect()
+    assert sorted(tuple(r[c] for c in names) for r in rows) == sorted(map(tuple, df.collect()))
+    for shard in range(3):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots)))

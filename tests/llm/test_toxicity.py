@@ -1,5 +1,6 @@
 """Toxicity: features of single texts, and accuracy on documents whose labels were held out."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -55,3 +56,21 @@ def test_documents(spark, small):
     assert rows.count() == spark.read.parquet(f"{small}/documents.parquet").count()
     assert rows.where("score is null or score < 0 or score > 1 or predicted <> int(score >= 0.3)").count() == 0
     assert rows.where(F.col("held_out") != (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)).count() == 0
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    docs, labels = made_up(400)
+    names = ["doc_id", "text", "_toxicity", "_in", "_features", "_calibrated"]
+    df = spark.createDataFrame([(i, text, *[f"{c}{i}" for c in names[2:]]) for i, text, _ in docs], names)
+    out = without_toxic(df, fit(df, spark.createDataFrame(labels, "doc_id long, toxic int")))
+    assert out.columns == names and out.count() > 200
+    assert all(r[c] == f"{c}{r.doc_id}" for r in out.collect() for c in names[2:])
+
+
+def test_held_out_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    found = {(r.toxic, r.predicted): r["count"] for r in score_documents(spark, folder).where("held_out").join(labels, "doc_id").groupBy(
+        "toxic", "predicted").count().collect()}
+    assert found[1, 1] >= 0.8 * (found[1, 1] + found.get((1, 0), 0))
+    assert found.get((0, 1), 0) <= 0.05 * (found[0, 0] + found.get((0, 1), 0))
