@@ -424,8 +424,12 @@ FROM inbox WHERE tran_code = 'ENROLL_RESCIND_RSP'
 
 def service_period_events(account_actions: DataFrame) -> DataFrame:
     """Supply start and end boundaries from dated inbound messages, whatever the account status."""
-    df = account_actions.where((F.col("status") == "LOADED") & (F.col("file_type") != "TO_UTILITY")
-                               & F.col("effective_date").isNotNull() & F.col("account_id").isNotNull())
+    return supply_boundaries(account_actions.where(F.col("status") == "LOADED"))
+
+
+def supply_boundaries(messages: DataFrame) -> DataFrame:
+    """The supply boundary that each dated inbound message stands for, whatever the message's own status."""
+    df = messages.where((F.col("file_type") != "TO_UTILITY") & F.col("effective_date").isNotNull() & F.col("account_id").isNotNull())
     code, acc = F.col("tran_code"), _accepted()
     cc = F.col("change_code")
     start = (((code == "ENROLL_RSP") & acc) | (code == "REINSTATE_REQ")

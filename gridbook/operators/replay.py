@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from gridbook.functions.common import CANCEL_TYPE_STATUSES, LIVE_OR_PENDING_STATUSES
 from gridbook.operators.lifecycle import INBOX_FILE_TYPES, PATCH_FRAME, PATCH_ITEM, PATCH_MARK, PATCHABLE_COLUMNS
+from gridbook.operators.ownership import OWNER_CHANGE_CODES, TARGET_CUST_PATTERN
 
 STATE = ["status", "start_date", "end_date", "cancel_date", "utility_cancelled_flag", "suspension_status",
-         "suspension_date", "dual_billing_date", "billing_type", "meter_num", "cust_id", "need_rate_change_flag"]
+         "suspension_date", "dual_billing_date", "billing_type", "meter_num", "cust_id", "need_rate_change_flag", "owner_since"]
 MESSAGE = ["account_action_id", "account_id", "tran_code", "response_code", "change_code", "file_type", "tran_ts",
            "effective_date", "reason", "change_value", "meter_num"]
 
 STATE_SCHEMA = ("status string, start_date date, end_date date, cancel_date date, utility_cancelled_flag boolean, "
                 "suspension_status string, suspension_date date, dual_billing_date date, billing_type string, "
-                "meter_num string, cust_id bigint, need_rate_change_flag boolean")
+                "meter_num string, cust_id bigint, need_rate_change_flag boolean, owner_since date")
 OUTPUT_SCHEMA = f"account_action_id bigint, account_id bigint, tran_code string, outcome string, {STATE_SCHEMA}"
 
 DROPPABLE = set(CANCEL_TYPE_STATUSES) | set(LIVE_OR_PENDING_STATUSES)
@@ -92,6 +93,16 @@ def _patch_valid(col: str, value: str) -> bool:
     return kind == "string"
 
 
+def _owner_change_refused(s: dict, m: dict) -> bool:
+    """Whether a split or merge names no new owner or no date after the last one asked for; keeps that date in ``s``."""
+    target, eff, since = re.search(TARGET_CUST_PATTERN, m["change_value"] or ""), m["effective_date"], s["owner_since"]
+    number = int(target.group(1)) if target else 0
+    if not number or not -(1 << 63) <= number < 1 << 63 or eff is None:
+        return True
+    s["owner_since"] = eff if since is None else max(since, eff)
+    return since is not None and eff <= since
+
+
 def apply_message(s: dict, m: dict) -> str:
     """Apply one message to the state ``s`` in place and return its outcome."""
     code, rc, eff, status = m["tran_code"], m["response_code"], m["effective_date"], s["status"]
@@ -144,6 +155,8 @@ def apply_message(s: dict, m: dict) -> str:
             s.update(billing_type="LDC", dual_billing_date=None)
         return "PROCESSED"
     if code == "CHANGE_REQ":
+        if m["change_code"] in OWNER_CHANGE_CODES and _owner_change_refused(s, m):
+            return "NEEDS_REVIEW"
         items = parse_patch_items(m["change_value"])
         if m["change_value"] is not None and (not items or not all(_patch_valid(c, v) for c, v in items)):
             return "NEEDS_REVIEW"
@@ -180,7 +193,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if acc != current:
                 current = acc
                 state = {c: _none(row[f"acct_{c}"]) for c in STATE}
-                for c in ("start_date", "end_date", "cancel_date", "suspension_date", "dual_billing_date"):
+                for c in ("start_date", "end_date", "cancel_date", "suspension_date", "dual_billing_date", "owner_since"):
                     state[c] = _as_date(state[c])
                 state["_commodity"] = _none(row["acct_commodity"])
             msg = {c: _none(row[c]) for c in MESSAGE}
@@ -191,11 +204,17 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["account_action_id", "account_id", "tran_code", "outcome", *STATE])
 
 
+def with_owner_since(accounts: DataFrame) -> DataFrame:
+    """``accounts`` with the day since which the current owner has held each, unless a replay has already left it there."""
+    known = "owner_since" in accounts.columns
+    return accounts if known else accounts.withColumn("owner_since", F.coalesce("start_date", "verif_date"))
+
+
 def replay_steps(account_actions: DataFrame, accounts: DataFrame, partitions: int | None = None) -> DataFrame:
     """State after each inbox message, per account in message-id order."""
     msgs = account_actions.where((F.col("status") == "LOADED") & F.col("file_type").isin(*INBOX_FILE_TYPES)
                                  & F.col("account_id").isNotNull()).select(*MESSAGE)
-    acct = accounts.select("account_id", F.col("commodity").alias("acct_commodity"),
+    acct = with_owner_since(accounts).select("account_id", F.col("commodity").alias("acct_commodity"),
                            *[F.col(c).alias(f"acct_{c}") for c in STATE])
     joined = msgs.join(acct, "account_id")
     parts = (joined.repartition(partitions, "account_id") if partitions else joined.repartition("account_id"))

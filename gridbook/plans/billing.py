@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.functions.common import DEFAULT_AS_OF
+from gridbook.operators import ledger
 from gridbook.operators import payments as P
 from gridbook.sources import Tables
 
@@ -52,3 +53,9 @@ def write_direct_debit_run(spark: SparkSession, snapshot_dir: str, out_dir: str,
 def payment_tran_num_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Customer payments whose transaction number another payment already uses."""
     return P.payment_tran_num_conflicts(Tables(spark, snapshot_dir).payment_lines)
+
+
+def customer_ledger(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each customer's invoices and payments in order of date, with the running balance."""
+    t = Tables(spark, snapshot_dir)
+    return ledger.customer_ledger(t.account_invoice, t.payment_lines)

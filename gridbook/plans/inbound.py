@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridbook.functions.common import DEFAULT_AS_OF, as_of_ts
+from gridbook.functions.ids import new_ids
 from gridbook.operators import lifecycle as L
 from gridbook.operators import ownership as OW
+from gridbook.operators import replay as RP
+from gridbook.operators import service as SP
+from gridbook.session import stored
 from gridbook.sources import Tables
 
 
@@ -87,16 +95,10 @@ def service_period_events(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def action_replay(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Final state of each account after folding all its inbox messages in id order."""
-    from gridbook.operators import replay as RP
-
     return RP.action_replay(*_msgs(spark, snapshot_dir))
 
 
 def _inbound_run(t: Tables) -> tuple[DataFrame, DataFrame]:
-    from pyspark.sql import functions as F
-
-    from gridbook.operators import replay as RP
-
     steps = RP.replay_steps(t.account_actions, t.accounts)
     linked = L.action_correlate(t.account_actions, t.accounts, t.market_settings)
     outcomes = (steps.select("account_action_id", "account_id", "tran_code", F.col("outcome").alias("new_status"),
@@ -110,32 +112,48 @@ def inbound_action_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _inbound_run(Tables(spark, snapshot_dir))[1]
 
 
-def write_inbound_action_run(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
-    """Write the account snapshot after the replay, the stamped action table and new status-log rows."""
-    from pyspark.sql import functions as F
-
-    from gridbook.operators import replay as RP
+def write_inbound_action_run(spark: SparkSession, snapshot_dir: str, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
+    """Write the account snapshot after the replay, the stamped action table and new status-log rows.
 
+    An account with messages takes over the whole replayed state, values that a message cleared included.
+    """
     t = Tables(spark, snapshot_dir)
-    final = RP.action_replay(t.account_actions, t.accounts)
-    state_cols = [c for c in RP.STATE]
-    accounts = (t.accounts.alias("a").join(final.alias("f"), "account_id", "left")
-                .select("account_id", *[F.coalesce(F.col(f"f.{c}"), F.col(f"a.{c}")).alias(c) if c in state_cols
-                                        else F.col(f"a.{c}") for c in t.accounts.columns if c != "account_id"]))
+    steps = stored(RP.replay_steps(t.account_actions, t.accounts), "replay")
+    final = stored(steps.groupBy("account_id").agg(F.max_by(F.struct(*RP.STATE), "account_action_id").alias("state")), "state")
+    changed = F.col("state").isNotNull()
+    accounts = t.accounts.join(final, "account_id", "left").select(*[
+        F.when(changed, F.col(f"state.{c}")).otherwise(F.col(c)).alias(c) if c in RP.STATE else F.col(c) for c in t.accounts.columns])
     linked = L.action_correlate(t.account_actions, t.accounts, t.market_settings)
-    steps = RP.replay_steps(t.account_actions, t.accounts).select("account_action_id", F.col("outcome").alias("_outcome"))
-    actions = (t.account_actions.join(steps, "account_action_id", "left")
+    actions = (t.account_actions.join(steps.select("account_action_id", F.col("outcome").alias("_outcome")), "account_action_id", "left")
                .join(linked.select("account_action_id", F.col("new_status").alias("_linked")), "account_action_id", "left")
-               .withColumn("status", F.coalesce("_linked", "_outcome", "status")).drop("_outcome", "_linked"))
-    log = (final.join(t.accounts.select("account_id", F.col("status").alias("_before")), "account_id")
-           .where(~F.col("status").eqNullSafe(F.col("_before")))
-           .select("account_id", "status", F.lit("INBOUND_RUN").alias("logged_by")))
+               .withColumn("status", F.coalesce("_linked", "_outcome", "status")).select(*t.account_actions.columns))
+    moved = (final.select("account_id", "state.status").join(t.accounts.select("account_id", F.col("status").alias("_before")), "account_id")
+             .where(F.col("status").isNotNull() & ~F.col("status").eqNullSafe(F.col("_before"))))
+    last = t.account_status_log.agg(F.coalesce(F.max("account_status_log_id"), F.lit(0)).alias("_last"))  # one row
+    log = new_ids(moved.crossJoin(F.broadcast(last)), ["account_id"], F.col("_last"), "account_status_log_id").select(
+        "account_status_log_id", "account_id", "status", as_of_ts(as_of).alias("logged_ts"), F.lit("INBOUND_RUN").alias("logged_by"))
     out = out_dir.rstrip("/")
     accounts.write.mode("overwrite").parquet(f"{out}/accounts.parquet")
     actions.write.mode("overwrite").parquet(f"{out}/account_actions.parquet")
     log.write.mode("overwrite").parquet(f"{out}/account_status_log_new.parquet")
 
 
+def service_periods(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The periods in which each account was supplied, from all dated messages."""
+    return SP.service_periods(Tables(spark, snapshot_dir).account_actions)
+
+
+def write_service_periods(spark: SparkSession, snapshot_dir: str, out_dir: str) -> None:
+    """Write the period table."""
+    service_periods(spark, snapshot_dir).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/service_periods.parquet")
+
+
+def portfolio_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Accounts by status and earlier status at every month end, per utility and commodity."""
+    t = Tables(spark, snapshot_dir)
+    return SP.portfolio_history(t.account_status_log, t.accounts)
+
+
 def action_owner_transfer(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Outcome of every loaded split or merge change request: old and new owner, dates, review reason."""
     t = Tables(spark, snapshot_dir)

@@ -131,6 +131,7 @@ def read_ingested_actions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _current_state(spark: SparkSession, accounts: DataFrame, state_dir: str, below_batch: int | None) -> DataFrame:
     """Accounts with the state left by the latest committed batch before ``below_batch``."""
+    accounts = RP.with_owner_since(accounts)
     if not path_exists(spark, state_dir):
         return accounts
     deltas = spark.read.parquet(state_dir)
