@@ -25,8 +25,8 @@ def _money(c: Column) -> Column:
 
 # --- balances -----------------------------------------------------------------
 
-def overdue_balance(account_invoice: DataFrame, payment_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per customer: overdue invoice totals net of the customer's PAID payments on them.
+def overdue_invoices(account_invoice: DataFrame, payment_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Overdue invoices with ``open``, the total net of the customer's PAID payments on them.
 
     Payments are aggregated per invoice before the join (map-side partial
     sums), so the join sees at most one payment row per invoice.
@@ -36,8 +36,14 @@ def overdue_balance(account_invoice: DataFrame, payment_lines: DataFrame, as_of:
     inv = account_invoice.where(
         (F.col("due_date") < as_of_date(as_of))
         & (F.col("payment_status").isNull() | ~F.col("payment_status").isin("PAID", "CANCEL_REBILL")))
-    df = inv.select("account_invoice_id", "cust_id", "total_amount").join(paid, ["account_invoice_id", "cust_id"], "left")
-    df = df.withColumn("open", F.col("total_amount") - F.coalesce("paid", F.lit(0)))
+    df = inv.select("account_invoice_id", "cust_id", "account_id", "certified_receipt_date", "total_amount").join(
+        paid, ["account_invoice_id", "cust_id"], "left")
+    return df.withColumn("open", F.col("total_amount") - F.coalesce("paid", F.lit(0)))
+
+
+def overdue_balance(account_invoice: DataFrame, payment_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: what is open on overdue invoices."""
+    df = overdue_invoices(account_invoice, payment_lines, as_of)
     return (df.where(F.col("open") != 0).groupBy("cust_id")
             .agg(_money(F.sum("open")).alias("balance")))
 

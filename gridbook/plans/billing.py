@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.functions.common import DEFAULT_AS_OF
+from gridbook.operators import collections as C
 from gridbook.operators import ledger
 from gridbook.operators import payments as P
 from gridbook.sources import Tables
@@ -59,3 +60,19 @@ def customer_ledger(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each customer's invoices and payments in order of date, with the running balance."""
     t = Tables(spark, snapshot_dir)
     return ledger.customer_ledger(t.account_invoice, t.payment_lines)
+
+
+def _collections(spark: SparkSession, snapshot_dir: str, as_of: dt.datetime) -> C.Collections:
+    t = Tables(spark, snapshot_dir)
+    return C.collections_run(t.accounts, t.account_invoice, t.payment_lines, t.account_actions, as_of)
+
+
+def collections_run(spark: SparkSession, snapshot_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts to warn, to suspend or to restore, with what they owe."""
+    return _collections(spark, snapshot_dir, as_of).requests
+
+
+def write_collections_run(spark: SparkSession, snapshot_dir: str, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
+    """Write the requests, their rows for the message log, and the invoices that each certified e-mail names."""
+    for name, df in _collections(spark, snapshot_dir, as_of)._asdict().items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")

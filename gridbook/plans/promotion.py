@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.operators import promotion as P
+from gridbook.operators import identity
 from gridbook.sources import Tables
 
 
@@ -106,3 +107,9 @@ def write_customer_promotion_run(spark: SparkSession, snapshot_dir: str, out_dir
     r.ord_customers.write.mode("overwrite").parquet(f"{out}/ord_customers.parquet")
     r.contacts.appended.write.mode("append").parquet(f"{out}/contacts.parquet")
     r.contacts.stamped.write.mode("overwrite").parquet(f"{out}/ord_contact_stamps.parquet")
+
+
+def customer_identity_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Order customers that are the same party, and how many master customers each party has."""
+    t = Tables(spark, snapshot_dir)
+    return identity.customer_identity_groups(t.ord_customers, t.ord_contacts)
