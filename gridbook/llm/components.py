@@ -1,55 +1,17 @@
-"""Connected components of a link table, by hooking and contraction.
-
-Every node hooks to its smallest neighbour if that is smaller than itself, the resulting trees are
-flattened by pointer jumping, and the links between different trees are the
-input of the next round.  Each step reads stored tables, so a node with very many links is
-split across tasks, and nothing but emptiness is asked for on the driver.
-"""
+"""Connected components that grow as more links are found."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gridbook.functions.components import connected_components, follow
 from gridbook.session import stored
 
-
-def _follow(pointers: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """``pointers`` with ``column`` replaced by its root, where it has one; ``moved`` tells whether it had."""
-    found = roots.select(F.col("node").alias("_node"), F.col("component").alias("_root"))
-    return (pointers.join(found, F.col(column) == F.col("_node"), "left").withColumn("moved", F.col("_root").isNotNull())
-            .withColumn(column, F.coalesce("_root", column)).drop("_node", "_root"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b: bigint) that is not the smallest of its component.
-
-    ``component`` is the smallest node that can be reached.  Repeated links, links in both
-    directions and links from a node to itself do no harm; rows with a NULL are ignored.
-    """
-    low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
-    edges = stored(links.where(F.col("a") != F.col("b")).select(low, high).distinct(), "edges")
-    labels = None
-    while labels is None or not edges.isEmpty():
-        roots = stored(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")), "roots")
-        while True:
-            roots = stored(_follow(roots, "component", roots), "roots")
-            if roots.where("moved").isEmpty():
-                break
-            roots = roots.drop("moved")
-        roots = roots.drop("moved")
-        if labels is None:
-            labels = roots
-        else:
-            labels = stored(_follow(labels, "component", roots).drop("moved").unionByName(roots), "labels")
-        moved = _follow(_follow(edges, "low", roots).drop("moved"), "high", roots)
-        edges = stored(moved.where(F.col("low") != F.col("high")).select(
-            F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct(), "edges")
-    return labels
+__all__ = ["connected_components", "with_links"]
 
 
 def with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels``, a result of ``connected_components``, after more ``links`` (a, b) have joined some of the components."""
-    ends = _follow(_follow(links.select("a", "b"), "a", labels).drop("moved"), "b", labels).drop("moved")
+    ends = follow(follow(links.select("a", "b"), "a", labels).drop("moved"), "b", labels).drop("moved")
     joined = connected_components(ends)
-    return stored(_follow(labels, "component", joined).drop("moved").unionByName(joined), "labels")
+    return stored(follow(labels, "component", joined).drop("moved").unionByName(joined), "labels")
