@@ -70,7 +70,7 @@ def run_daily_request_cap(spark: SparkSession, source_dir: str, accounts: DataFr
     out = daily_request_cap(stream, accounts, market_settings, watermark_delay)
     _run(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
          .option("path", out_dir))
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(out.schema).parquet(out_dir)
 
 
 # --- ingest of message files ---------------------------------------------------------
