@@ -32,8 +32,22 @@ def sha1_base32(data: Column) -> Column:
 
 
 def _record_id(page_id: Column) -> Column:
-    h = F.md5(F.concat(F.lit("page-"), F.coalesce(page_id.cast("string"), F.lit(""))).cast("binary"))
-    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]), F.lit(">"))
+    """A UUID of version 8 that spells out the page's id, so that readers get it back from the record."""
+    digits = F.lower(F.lpad(F.hex(F.coalesce(page_id.cast("bigint"), F.lit(0))), 16, "0"))
+    part = lambda at, n: F.substring(digits, at, n)
+    known = F.when(page_id.isNull(), F.lit("-900")).otherwise(F.lit("-800"))
+    return F.concat(F.lit("<urn:uuid:"), part(1, 8), F.lit("-"), part(9, 4), F.lit("-8"), part(13, 3), known, part(16, 1), F.lit("-706167650000>"))
+
+
+def _page_id(record_id: Column) -> Column:
+    """The page's id in a record id; NULL for pages without one and for an empty record id."""
+    pattern = "^<urn:uuid:(.{8})-(.{4})-8(.{3})-800(.)-.*$"
+    return F.when(record_id.rlike(pattern), F.conv(F.regexp_replace(record_id, pattern, "$1$2$3$4"), 16, -10).cast("bigint"))
+
+
+def _field(name: str) -> Column:
+    """A named field of the record in ``header``; empty if it has none."""
+    return F.regexp_extract(F.col("header").cast("string"), rf"\r\n{name}: ([^\r\n]*)", 1)
 
 
 def _headers(captured_at: str) -> Column:
@@ -74,7 +88,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, min_revisit_byt
     (addressed.select("page_id", "url", "address").join(index, "address")
      .withColumn("record_type", F.when(first, F.lit("response")).otherwise(F.lit("revisit")))
      .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("response_id")))
-     .select("page_id", "record_type", "refers_to", "address", _headers(captured_at).alias("header"))
+     .select("address", _headers(captured_at).alias("header"))
      .write.parquet(f"{path}/records"))
 
 
@@ -85,19 +99,32 @@ def _checked_payloads(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("payload", F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(damaged.cast("binary")))
 
 
+def _parsed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored records with what their header bytes say: ids of the page and of the one it revisits, and the type."""
+    return spark.read.parquet(f"{path}/records").select(
+        "address", "header", _page_id(_field("WARC-Record-ID")).alias("page_id"), _field("WARC-Type").alias("record_type"),
+        _page_id(_field("WARC-Refers-To")).alias("refers_to"))
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: ids, type, and length and digest of its full payload, taken from the stored bytes."""
+    """One row per record, parsed from its header, with length and digest of its full payload.
+
+    Both are worked out from the stored bytes; the read fails if the header states others.
+    """
     facts = _checked_payloads(spark, path).select(
         "address", F.octet_length("payload").cast("bigint").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest"))
-    return (spark.read.parquet(f"{path}/records").select("page_id", "record_type", "refers_to", "address")
-            .join(facts, "address").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    stated = F.regexp_extract(F.col("header").cast("string"), r"\r\nContent-Length: (\d+)\r\n\r\n$", 1)  # of the HTTP header, which comes last
+    agrees = (_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("payload_digest"))) & (stated == F.col("payload_bytes").cast("string"))
+    damaged = F.raise_error(F.concat(F.lit("damaged record "), _field("WARC-Record-ID"))).cast("string")
+    return (_parsed(spark, path).join(facts, "address")
+            .select("page_id", "payload_bytes", F.when(agrees, F.col("payload_digest")).otherwise(damaged).alias("payload_digest"), "record_type", "refers_to"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The original records: ``record`` holds the bytes as in a WARC file, ``payload`` the full payload (also of revisits)."""
     end = F.lit(b"\r\n\r\n")
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return (spark.read.parquet(f"{path}/records").join(_checked_payloads(spark, path), "address")
+    return (_parsed(spark, path).join(_checked_payloads(spark, path), "address")
             .select("page_id", "record_type", "refers_to", F.concat("header", body, end).alias("record"), "payload"))
 
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridbook.llm.warc import archive_pages, read_index, read_records, write_archive
 
@@ -43,6 +44,25 @@ def test_short_payloads_stay_responses_and_damage_is_found(spark, tmp_path):
         read_index(spark, f"{tmp_path}/bad").collect()
 
 
+def test_the_index_says_what_the_record_headers_say(spark, tmp_path):
+    """Headers changed on purpose: another type is returned as it stands, another digest is refused."""
+    ids = [0, -1, 2**63 - 1, None]
+    path = str(tmp_path / "archive")
+    write_archive(spark.createDataFrame([(i, "u", f"page {i}") for i in ids], "page_id long, url string, html string"), path, "2025-01-01T00:00:00Z")
+    assert {r.page_id for r in read_index(spark, path).collect()} == set(ids)
+
+    def changed(name, old, new):
+        spark.read.parquet(f"{path}/payloads").write.parquet(f"{tmp_path}/{name}/payloads")
+        records = spark.read.parquet(f"{path}/records")
+        header = F.replace(F.col("header").cast("string"), F.lit(old), F.lit(new)).cast("binary")
+        records.withColumn("header", header).write.parquet(f"{tmp_path}/{name}/records")
+        return read_index(spark, f"{tmp_path}/{name}")
+
+    assert {r.record_type for r in changed("type", "WARC-Type: response", "WARC-Type: resource").collect()} == {"resource"}
+    with pytest.raises(Exception, match="damaged record"):
+        changed("digest", "Digest: sha1:", "Digest: sha1:A").collect()
+
+
 def test_all_pages(spark, small):
     pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
     rows = archive_pages(spark, small).collect()
